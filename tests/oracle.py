@@ -49,13 +49,14 @@ def _norm(v):
         return v.isoformat()
     if isinstance(v, dict):
         return tuple(sorted((k, _norm(x)) for k, x in v.items()))
+    if hasattr(v, "asDict"):
+        return tuple(sorted((k, _norm(x)) for k, x in v.asDict().items()))
     if isinstance(v, (list, tuple, np.ndarray)):
-        if len(v) and isinstance(v[0], tuple) and len(v[0]) == 2 and isinstance(v, list):
+        if (len(v) and isinstance(v, list) and isinstance(v[0], tuple) and len(v[0]) == 2
+                and not hasattr(v[0], "asDict")):
             # map rendered as a list of key/value pairs
             return tuple(sorted((k, _norm(x)) for k, x in v))
         return tuple(_norm(x) for x in v)
-    if hasattr(v, "asDict"):
-        return tuple(_norm(x) for x in v)
     return v
 
 
