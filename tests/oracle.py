@@ -23,10 +23,14 @@ def duck(data_dir: str, sql: str) -> pd.DataFrame:
     for t in TABLES:
         path = os.path.join(data_dir, f"{t}.parquet")
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
-    return con.sql(sql).df()
+    rel = con.sql(sql)
+    cols = rel.columns
+    return pd.DataFrame(rel.fetchall(), columns=cols, dtype=object)
 
 
 def _norm(v):
+    if isinstance(v, np.ndarray) and v.ndim == 0:
+        v = v.item()
     if v is None:
         return None
     if isinstance(v, float) and math.isnan(v):
