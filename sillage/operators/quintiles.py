@@ -16,17 +16,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sillage.sources.workspace import ensure_checkpoint_dir
+
 _LOCAL_BITS = 33
 
 
 def _stable(df: DataFrame) -> DataFrame:
     """Cut lineage into the cluster's checkpoint folder so positions are fixed."""
-    spark = df.sparkSession
-    if spark.sparkContext.getCheckpointDir() is None:
-        ckpt = spark.conf.get("spark.checkpoint.dir", None)
-        if not ckpt:
-            raise RuntimeError("global_ntile needs spark.checkpoint.dir (a folder shared by the cluster)")
-        spark.sparkContext.setCheckpointDir(ckpt)
+    ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
 
 
