@@ -397,3 +397,28 @@ SELECT region, c.category AS category,
   sum(market_size_usd_millions) AS total_size, list_sort(list_distinct(list(country))) AS countries
 FROM c GROUP BY 1, 2
 """
+
+
+def sessions_for_user(spark: SparkSession, data_dir: str, user_id: int | None = None) -> DataFrame:
+    """Typed wear sessions of one user (all users when ``user_id`` is None)."""
+    s = sessions(spark, data_dir)
+    s = s if user_id is None else s.filter(F.col("user_id") == user_id)
+    return s.select("doc_id", "user_id", "fragrance_id", "session_date", "occasion", "duration_hours",
+                    "compliments_received")
+
+
+SESSIONS_FOR_USER_SQL = SESSIONS_CTE + """
+SELECT doc_id, user_id, fragrance_id, session_date, occasion, duration_hours, compliments_received FROM sessions
+"""
+
+
+def largest_collections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Preference logs that state a collection size, largest first."""
+    p = preferences(spark, data_dir).filter(F.col("current_collection_size").isNotNull())
+    return p.select("doc_id", "user_id", "username", "current_collection_size").orderBy(
+        F.desc("current_collection_size"), "doc_id")
+
+
+LARGEST_COLLECTIONS_SQL = PREFERENCES_CTE + """
+SELECT doc_id, user_id, username, current_collection_size FROM prefs WHERE current_collection_size IS NOT NULL
+"""

@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sillage.functions.columns import round_half_up
+from sillage.operators.joins import join_small
 from sillage.operators.pairs import group_pairs
 from sillage.sources.tables import Tables
 from sillage.sources.workspace import ensure_checkpoint_dir, new_folder
@@ -216,9 +217,9 @@ def note_path_recommendations(spark: SparkSession, data_dir: str, min_score: int
     m = nm.groupBy("fragrance_id", "note_id").agg(F.count("*").alias("_m"))
     loved = t.ratings.filter(F.col("score") >= min_score).groupBy("user_id", "fragrance_id").agg(
         F.count("*").alias("_r"))
-    per_note = loved.join(m, "fragrance_id").groupBy("user_id", "note_id").agg(
+    per_note = join_small(loved, m, ["fragrance_id"]).groupBy("user_id", "note_id").agg(
         F.sum(F.col("_r") * F.col("_m")).alias("_w"))
-    reach = per_note.join(m, "note_id").groupBy("user_id", "fragrance_id").agg(
+    reach = join_small(per_note, m, ["note_id"]).groupBy("user_id", "fragrance_id").agg(
         F.sum(F.col("_w") * F.col("_m")).cast("bigint").alias("n_paths"))
     seen = t.purchases.select("user_id", "fragrance_id").unionByName(t.ratings.select("user_id", "fragrance_id"))
     return reach.join(seen, ["user_id", "fragrance_id"], "left_anti").select("user_id", "fragrance_id", "n_paths")

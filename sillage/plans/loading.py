@@ -378,3 +378,35 @@ def refresh_snapshots(spark: SparkSession, data_dir: str, as_of: str = "2026-01-
         "refreshed_at", ts)
     entries.write.mode("append").parquet(f"{root}/_versions")
     return entries.select("snapshot", "n_rows", "refreshed_at")
+
+
+def snapshot_staleness(spark: SparkSession, data_dir: str, as_of: str = "2026-01-02 06:00:00",
+                       root: str | None = None, refreshed_at: str = "2026-01-01 00:00:00") -> DataFrame:
+    """Hours since each snapshot's newest version and a freshness status.
+
+    Reads the version log under ``root``; without one, the snapshots are
+    first refreshed into a new folder as of ``refreshed_at``.
+    """
+    if root is None:
+        root = new_folder(spark, "snapshots")
+        refresh_snapshots(spark, data_dir, refreshed_at, out_dir=root).collect()
+    log = spark.read.schema(_VERSIONS_SCHEMA).parquet(f"{root}/_versions")
+    last = log.groupBy("snapshot").agg(F.max("refreshed_at").alias("refreshed_at"))
+    hours = (F.unix_micros(F.to_timestamp(as_timestamp(as_of))) - F.unix_micros(F.to_timestamp("refreshed_at"))) / 3.6e9
+    h = F.col("hours_since")
+    return last.withColumn("hours_since", F.round(hours, 1)).withColumn(
+        "status", F.when(h <= 24, "Fresh").when(h <= 48, "Acceptable").otherwise("Stale"))
+
+
+def needing_sync(nodes: DataFrame, as_of: str, hours: int = 24) -> DataFrame:
+    """Nodes never synced, or last synced more than ``hours`` before ``as_of``."""
+    cutoff = as_timestamp(as_of) - F.make_dt_interval(hours=F.lit(hours))
+    return nodes.filter(F.col("last_synced_at").isNull() | (F.col("last_synced_at") < cutoff))
+
+
+def recent_imports(spark: SparkSession, data_dir: str, k: int = 10, out_dir: str | None = None) -> DataFrame:
+    """The ``k`` latest import runs by start time (a top-k report over the import log)."""
+    return import_log(spark, data_dir, out_dir).orderBy(F.desc("started_at"), F.desc("batch_id")).limit(k)
+
+
+RECENT_IMPORTS_SQL = IMPORT_LOG_SQL + " ORDER BY started_at DESC, batch_id DESC LIMIT 10"

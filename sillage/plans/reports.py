@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sillage.functions.columns import dec, exact_mean, ladder, ratio, round_half_up
+from sillage.operators.joins import join_small
 from sillage.plans.facts import product_stats, purchase_facts, rating_facts, user_stats, wish_facts
 from sillage.sources.tables import Tables
 
@@ -189,6 +190,21 @@ FROM users u
 """
 
 
+def spend_vs_rating(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users who both bought and rated: total spend beside mean score."""
+    t = Tables(spark, data_dir)
+    us = user_stats(t.users, t.purchases, t.ratings, t.wishlists)
+    return us.filter((F.col("n_purchases") > 0) & (F.col("n_ratings") > 0)).select(
+        "user_id", "username", "total_spent", F.col("avg_score").cast("double").alias("avg_score"))
+
+
+SPEND_VS_RATING_SQL = """
+SELECT u.user_id, u.username, p.s AS total_spent, r.a AS avg_score
+FROM users u JOIN (SELECT user_id, sum(price_paid) AS s FROM (SELECT DISTINCT * FROM purchases) GROUP BY 1) p USING (user_id)
+JOIN (SELECT user_id, avg(score) AS a FROM ratings GROUP BY 1) r USING (user_id)
+"""
+
+
 def note_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number of product mappings per note that is used at least once."""
     t = Tables(spark, data_dir)
@@ -342,7 +358,9 @@ def note_recommendations(spark: SparkSession, data_dir: str, min_score: int = 8)
     """Unrated products ranked by how many of their notes the user loves.
 
     Liked notes are the distinct notes of products the user scored at least
-    ``min_score``.  Products already bought but not rated stay in.
+    ``min_score``.  Products already bought but not rated stay in.  Notes
+    are few, so the (user, note) rows meet the catalog's note map through a
+    size-checked broadcast instead of a shuffle on the note.
     """
     t = Tables(spark, data_dir)
     note_pairs = t.note_map.filter(F.col("note_id").isNotNull()).select("fragrance_id", "note_id").distinct()
@@ -353,7 +371,7 @@ def note_recommendations(spark: SparkSession, data_dir: str, min_score: int = 8)
     candidates = note_pairs.join(t.fragrances.select("fragrance_id"), "fragrance_id", "left_semi")
     rated = t.ratings.select("user_id", "fragrance_id")
     return (
-        liked.join(candidates, "note_id")
+        join_small(liked, candidates, ["note_id"])
         .groupBy("user_id", "fragrance_id").agg(F.count("*").alias("matching_notes"))
         .join(rated, ["user_id", "fragrance_id"], "left_anti")
         .orderBy("user_id", F.desc("matching_notes"), "fragrance_id")
