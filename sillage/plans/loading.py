@@ -370,7 +370,8 @@ def refresh_snapshots(spark: SparkSession, data_dir: str, as_of: str = "2026-01-
         last = 0 if log is None else (log.filter(F.col("snapshot") == name).agg(F.max("version")).first()[0] or 0)
         version = last + 1
         path = f"{root}/{name}/v={version:06d}"
-        job(spark, data_dir).write.mode("errorifexists").parquet(path)
+        # a folder left by an interrupted refresh was never logged, so no reader sees it: replace it
+        job(spark, data_dir).write.mode("overwrite").parquet(path)
         n = spark.read.parquet(path).count()
         rows.append((name, version, path, n))
     ts = as_timestamp(as_of)

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from sillage.sources.documents import is_integer, is_number, is_object, is_string, json_kind
 from sillage.sources.tables import Tables
+from sillage.sources.workspace import new_folder
 
 # Allowed values of the enumerated fields, as the feeds define them.
 OCCASIONS = ["Wedding", "Office", "Date Night", "Casual", "Gym", "Formal", "Evening", "Travel", "Outdoor",
@@ -182,16 +183,38 @@ def split_valid(checked: DataFrame, quarantine_dir: str) -> DataFrame:
     return checked.filter(F.size("broken_rules") == 0).drop("broken_rules")
 
 
-def validate_wear_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Number of session rules each wear-session document breaks, and whether it is valid."""
-    return tag_result(broken_rules(Tables(spark, data_dir).wear_sessions, wear_session_rules()))
+def _validate(raw: DataFrame, rules: dict[str, Column], object_rule: bool, mode: str,
+              quarantine_dir: str | None, job: str) -> DataFrame:
+    checked = broken_rules(raw, rules, object_rule)
+    if mode == "tag":
+        return tag_result(checked)
+    if mode != "error":
+        raise ValueError(f"mode must be 'tag' or 'error', not {mode!r}")
+    folder = new_folder(raw.sparkSession, f"{job}-quarantine", quarantine_dir)
+    passed = split_valid(checked, folder)
+    return passed.select("doc_id", F.lit(0).alias("n_violations"), F.lit(True).alias("valid"))
 
 
-def validate_preference_logs(spark: SparkSession, data_dir: str) -> DataFrame:
+def validate_wear_sessions(spark: SparkSession, data_dir: str, mode: str = "tag",
+                           quarantine_dir: str | None = None) -> DataFrame:
+    """Number of session rules each wear-session document breaks, and whether it is valid.
+
+    In ``error`` mode failing documents are written, with their broken
+    rules, to a quarantine folder and only the passing documents are returned.
+    """
+    return _validate(Tables(spark, data_dir).wear_sessions, wear_session_rules(), True, mode, quarantine_dir,
+                     "wear-sessions")
+
+
+def validate_preference_logs(spark: SparkSession, data_dir: str, mode: str = "tag",
+                             quarantine_dir: str | None = None) -> DataFrame:
     """Number of preference rules each preference-log document breaks, and whether it is valid."""
-    return tag_result(broken_rules(Tables(spark, data_dir).preference_logs, preference_log_rules()))
+    return _validate(Tables(spark, data_dir).preference_logs, preference_log_rules(), True, mode, quarantine_dir,
+                     "preference-logs")
 
 
-def validate_market_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+def validate_market_trends(spark: SparkSession, data_dir: str, mode: str = "tag",
+                           quarantine_dir: str | None = None) -> DataFrame:
     """Number of market rules each market document breaks, and whether it is valid."""
-    return tag_result(broken_rules(Tables(spark, data_dir).market_trends, market_trend_rules(), object_rule=False))
+    return _validate(Tables(spark, data_dir).market_trends, market_trend_rules(), False, mode, quarantine_dir,
+                     "market-trends")

@@ -154,3 +154,11 @@ def test_error_mode_quarantines_failures(spark, tmp_path):
     quarantined = spark.read.parquet(str(tmp_path / "quarantine"))
     assert passed.count() + quarantined.count() == raw.count()
     assert quarantined.filter("size(broken_rules) = 0").count() == 0
+
+
+def test_error_mode_job_returns_only_valid_documents(spark, tmp_path):
+    folder = str(tmp_path / "q")
+    passed = V.validate_market_trends(spark, data_dir("odd"), mode="error", quarantine_dir=folder)
+    tagged = V.validate_market_trends(spark, data_dir("odd"))
+    assert passed.count() == tagged.filter("valid").count()
+    assert spark.read.parquet(folder).count() == tagged.filter("NOT valid").count()
