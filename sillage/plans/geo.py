@@ -39,6 +39,17 @@ def _per_customer(c: str) -> F.Column:
     return round_half_up(F.col(c) / F.col("n_customers"), 2)
 
 
+def _fold(purchases: DataFrame, keys: list[str]) -> DataFrame:
+    """Purchases folded per ``keys``: count, exact sum, sum as double and priced count.
+
+    Folding before the join with users means the reseller's many purchases
+    reach the join as one row per key, not as a skewed partition.
+    """
+    return purchases.filter(F.col("user_id").isNotNull()).groupBy(*keys).agg(
+        F.count("*").alias("_k"), F.sum("price_paid").alias("_s"),
+        F.sum(F.col("price_paid").cast("double")).alias("_sd"), F.count("price_paid").alias("_np"))
+
+
 def country_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers, sales, ratings and wishes per country with per-customer figures."""
     c = _country_stats(Tables(spark, data_dir))
@@ -75,13 +86,16 @@ def country_preferences(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     own = t.ratings.groupBy("user_id", "fragrance_id").agg(
         F.sum("score").alias("_ss"), F.count("score").alias("_ns"))
-    x = (t.purchases.join(t.users.select("user_id", "country"), "user_id")
+    # purchases are folded to one row per (user, product) before they meet users, ratings and the catalog
+    folded = _fold(t.purchases, ["user_id", "fragrance_id"])
+    x = (folded.join(t.users.select("user_id", "country"), "user_id")
          .join(t.fragrances.select("fragrance_id", "gender_target", "concentration"), "fragrance_id")
          .join(own, ["user_id", "fragrance_id"], "left"))
+    k = F.col("_k")
     g = x.groupBy("country", "gender_target", "concentration").agg(
-        F.count("*").alias("n_purchases"), F.sum("price_paid").cast("decimal(20,2)").alias("revenue"),
-        F.avg(F.col("price_paid").cast("double")).alias("aov"),
-        F.coalesce(ratio(F.sum("_ss"), F.sum("_ns")), F.lit(0.0)).alias("avg_score"))
+        F.sum(k).cast("bigint").alias("n_purchases"), F.sum("_s").cast("decimal(20,2)").alias("revenue"),
+        ratio(F.sum("_sd"), F.sum("_np")).alias("aov"),
+        F.coalesce(ratio(F.sum(k * F.col("_ss")), F.sum(k * F.col("_ns"))), F.lit(0.0)).alias("avg_score"))
     share = F.round(F.col("n_purchases") * 100.0 / F.sum("n_purchases").over(Window.partitionBy("country")), 1)
     return g.withColumn("share_pct", share)
 
@@ -100,8 +114,8 @@ SELECT *, round(100.0 * n_purchases / sum(n_purchases) OVER (PARTITION BY countr
 def country_price_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spread of buyers' order values per country."""
     t = Tables(spark, data_dir)
-    b = t.purchases.join(t.users.select("user_id", "country"), "user_id").groupBy("user_id", "country").agg(
-        F.avg(F.col("price_paid").cast("double")).alias("aov"), F.sum(F.col("price_paid").cast("double")).alias("s"))
+    b = _fold(t.purchases, ["user_id"]).join(t.users.select("user_id", "country"), "user_id").select(
+        "user_id", "country", ratio("_sd", "_np").alias("aov"), F.col("_sd").alias("s"))
     g = b.groupBy("country").agg(
         F.avg("s").alias("_s"), F.avg("aov").alias("_a"), F.min("aov").alias("_mn"), F.max("aov").alias("_mx"),
         F.stddev_samp("aov").alias("_sd"))
@@ -135,8 +149,8 @@ lm AS (SELECT country, arg_max(market_size_usd_millions, (substr(period, 4, 4)::
 def market_penetration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Our revenue as a share of each country's market, with a growth outlook."""
     t = Tables(spark, data_dir)
-    rev = t.purchases.join(t.users.select("user_id", "country"), "user_id").groupBy("country").agg(
-        F.sum("price_paid").cast("decimal(20,2)").alias("revenue"))
+    rev = _fold(t.purchases, ["user_id"]).join(t.users.select("user_id", "country"), "user_id").groupBy(
+        "country").agg(F.sum("_s").cast("decimal(20,2)").alias("revenue"))
     x = rev.join(_markets(t), "country", "left")
     g = F.col("growth")
     return x.select(
@@ -157,11 +171,13 @@ FROM rv LEFT JOIN lm ON lm.country = rv.country
 def seasonal_patterns(spark: SparkSession, data_dir: str, southern: Sequence[str] = ("Australia",)) -> DataFrame:
     """Sales per country and calendar month with the local season."""
     t = Tables(spark, data_dir)
-    x = (t.purchases.join(t.users.select("user_id", "country"), "user_id")
+    monthly = t.purchases.withColumn("month", F.month("purchase_date"))
+    folded = _fold(monthly, ["user_id", "month", "fragrance_id"])
+    x = (folded.join(t.users.select("user_id", "country"), "user_id")
          .join(t.fragrances.select("fragrance_id", "gender_target"), "fragrance_id", "left"))
-    g = x.groupBy("country", F.month("purchase_date").alias("month")).agg(
-        F.count("*").alias("n_purchases"), F.sum("price_paid").cast("decimal(20,2)").alias("revenue"),
-        F.avg(F.col("price_paid").cast("double")).alias("aov"),
+    g = x.groupBy("country", "month").agg(
+        F.sum("_k").cast("bigint").alias("n_purchases"), F.sum("_s").cast("decimal(20,2)").alias("revenue"),
+        ratio(F.sum("_sd"), F.sum("_np")).alias("aov"),
         F.array_sort(F.collect_set("gender_target")).alias("_g"))
     m = F.col("month")
     north = ladder([(m.isin(12, 1, 2), "Winter"), (m.isin(3, 4, 5), "Spring"), (m.isin(6, 7, 8), "Summer")], "Autumn")
@@ -192,9 +208,10 @@ def regional_high_value(spark: SparkSession, data_dir: str) -> DataFrame:
     sums of squares (exact decimals), so no per-country window holds rows.
     """
     t = Tables(spark, data_dir)
-    b = t.purchases.join(t.users.select("user_id", "country"), "user_id").groupBy("user_id", "country").agg(
+    per_user = t.purchases.filter(F.col("user_id").isNotNull()).groupBy("user_id").agg(
         F.sum("price_paid").alias("s"), F.count("price_paid").alias("n"),
         F.sum(F.col("price_paid") * F.col("price_paid")).alias("sq"))
+    b = per_user.join(t.users.select("user_id", "country"), "user_id")
     c = b.groupBy("country").agg(F.sum("s").alias("cs"), F.sum("n").alias("cn"), F.sum("sq").alias("csq"))
     cn = F.col("cn")
     var = F.try_divide((F.col("csq") - F.try_divide(F.col("cs") * F.col("cs"), cn)).cast("double"),

@@ -27,6 +27,17 @@ def purchase_edges(t: Tables) -> DataFrame:
     return _known(t.purchases, t)
 
 
+def folded_purchase_edges(t: Tables) -> DataFrame:
+    """Purchase edges folded to one row per (user, product) with their count ``k``.
+
+    Reports that only count purchase edges use this form: the reseller's
+    purchases reach the joins with users and the catalog as one row per product.
+    """
+    folded = t.purchases.filter(F.col("user_id").isNotNull()).groupBy("user_id", "fragrance_id").agg(
+        F.count("*").alias("k"))
+    return _known(folded, t)
+
+
 def rating_edges(t: Tables) -> DataFrame:
     return _known(t.ratings, t)
 
@@ -150,11 +161,13 @@ WHERE l.kind = 'SIMILAR_TASTE'
 def country_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per user country: distinct buyers, purchases and the mean list price of what they bought."""
     t = Tables(spark, data_dir)
-    x = purchase_edges(t).select("user_id", "fragrance_id").join(t.users.select("user_id", "country"), "user_id").join(
+    x = folded_purchase_edges(t).join(t.users.select("user_id", "country"), "user_id").join(
         t.fragrances.select("fragrance_id", "price_usd"), "fragrance_id")
+    k = F.col("k")
+    mean_price = F.try_divide(F.sum(F.col("price_usd") * k), F.sum(F.when(F.col("price_usd").isNotNull(), k)))
     return x.groupBy("country").agg(F.count_distinct("user_id").alias("active_buyers"),
-                                    F.count("*").alias("total_purchases"),
-                                    round_half_up(F.avg("price_usd"), 2).alias("avg_fragrance_price"))
+                                    F.sum(k).cast("bigint").alias("total_purchases"),
+                                    round_half_up(mean_price, 2).alias("avg_fragrance_price"))
 
 
 COUNTRY_ACTIVITY_SQL = """
@@ -229,7 +242,7 @@ def influence_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users who bought and rated: mean score, ratings, purchases and 0.4*A + 0.4*P + 0.2*R."""
     t = Tables(spark, data_dir)
     r = rating_edges(t).groupBy("user_id").agg(F.avg("score").alias("_a"), F.count("*").alias("ratings_given"))
-    p = purchase_edges(t).groupBy("user_id").agg(F.count("*").alias("collection_size"))
+    p = folded_purchase_edges(t).groupBy("user_id").agg(F.sum("k").cast("bigint").alias("collection_size"))
     x = r.join(p, "user_id")
     score = round_half_up(F.lit(0.4) * F.col("_a") + F.lit(0.4) * F.col("collection_size")
                           + F.lit(0.2) * F.col("ratings_given"), 2)
@@ -251,10 +264,12 @@ FROM r JOIN p USING (user_id)
 def spending_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per buyer: cheapest, dearest and mean list price bought, purchases and a spending tier."""
     t = Tables(spark, data_dir)
-    x = purchase_edges(t).join(t.fragrances.select("fragrance_id", "price_usd"), "fragrance_id")
-    g = x.groupBy("user_id").agg(F.min("price_usd").alias("cheapest_bought"),
-                                 F.max("price_usd").alias("most_expensive_bought"),
-                                 F.avg("price_usd").alias("_avg"), F.count("*").alias("total_purchases"))
+    x = folded_purchase_edges(t).join(t.fragrances.select("fragrance_id", "price_usd"), "fragrance_id")
+    k = F.col("k")
+    g = x.groupBy("user_id").agg(
+        F.min("price_usd").alias("cheapest_bought"), F.max("price_usd").alias("most_expensive_bought"),
+        F.try_divide(F.sum(F.col("price_usd") * k), F.sum(F.when(F.col("price_usd").isNotNull(), k))).alias("_avg"),
+        F.sum(k).cast("bigint").alias("total_purchases"))
     a = F.col("_avg")
     tier = ladder([(a > 300, "Ultra Premium"), (a > 150, "Premium"), (a > 80, "Mid Range")], "Budget Conscious")
     return g.select("user_id", "cheapest_bought", "most_expensive_bought", round_half_up(a, 2).alias("avg_price"),
@@ -342,7 +357,8 @@ def user_degree(spark: SparkSession, data_dir: str) -> DataFrame:
     taste = t.graph_links.filter(F.col("kind") == "SIMILAR_TASTE").join(
         users.withColumnRenamed("user_id", "dst_user_id"), "dst_user_id", "left_semi")
     x = users
-    for part in (_count_by_user(purchase_edges(t), "user_id", "purchases"),
+    purchases = folded_purchase_edges(t).groupBy("user_id").agg(F.sum("k").cast("bigint").alias("purchases"))
+    for part in (purchases,
                  _count_by_user(rating_edges(t), "user_id", "ratings"),
                  _count_by_user(wish_edges(t), "user_id", "wishes"),
                  _count_by_user(taste, "src_user_id", "similar_taste")):
