@@ -1,7 +1,7 @@
 """Reporting views (daily and monthly KPIs, product, brand, customer, wish
 demand) and the stored snapshots built on them.
 
-The views are lazy DataFrames; ``sillage.plans.storage`` publishes them to
+The views are lazy DataFrames; ``sillage.plans.loading`` publishes them to
 SQL and writes the snapshots as versioned tables.
 """
 
@@ -142,7 +142,9 @@ def brand_performance(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sum("revenue").alias("revenue"), F.sum("score_sum").alias("_ss"), F.sum("n_scored").alias("_ns"),
         F.sum("n_ratings").alias("n_ratings"), F.sum("n_wishes").alias("n_wishes"),
         F.avg(F.col("price_usd").cast("double")).alias("_mean_price"))
-    buyers = t.purchases.join(t.fragrances.select("fragrance_id", "brand_id"), "fragrance_id").groupBy(
+    # distinct (buyer, product) pairs first: repeat purchases never reach the catalog join
+    owned = t.purchases.filter(F.col("user_id").isNotNull()).select("user_id", "fragrance_id").distinct()
+    buyers = owned.join(t.fragrances.select("fragrance_id", "brand_id"), "fragrance_id").groupBy(
         "brand_id").agg(F.count_distinct("user_id").alias("n_buyers"))
     x = t.brands.select("brand_id").join(per_brand, "brand_id", "left").join(buyers, "brand_id", "left")
     revenue = F.coalesce(F.col("revenue"), F.lit(0)).cast("decimal(20,2)")
