@@ -58,13 +58,18 @@ FROM s LEFT JOIN r USING (day)
 def monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly sales, growth over the previous month with sales, new and returning buyers."""
     p = Tables(spark, data_dir).purchases
-    first = p.filter(F.col("user_id").isNotNull()).groupBy("user_id").agg(F.min("purchase_date").alias("_first"))
-    x = p.join(first, "user_id", "left").withColumn("month", F.date_format("purchase_date", "yyyy-MM"))
+    # one row per (user, day) before the join with each user's first day; NULL users stay in the totals
+    days = p.groupBy("user_id", "purchase_date").agg(
+        F.count("*").alias("_k"), F.sum("price_paid").alias("_s"),
+        F.sum(F.col("price_paid").cast("double")).alias("_sd"), F.count("price_paid").alias("_np"))
+    first = days.filter(F.col("user_id").isNotNull()).groupBy("user_id").agg(
+        F.min("purchase_date").alias("_first"))
+    x = days.join(first, "user_id", "left").withColumn("month", F.date_format("purchase_date", "yyyy-MM"))
     is_first_day = F.col("purchase_date") == F.col("_first")
     g = x.groupBy("month").agg(
-        F.count("*").alias("n_purchases"), F.count_distinct("user_id").alias("n_buyers"),
-        F.sum("price_paid").cast("decimal(20,2)").alias("revenue"),
-        F.avg(F.col("price_paid").cast("double")).alias("aov"),
+        F.sum("_k").cast("bigint").alias("n_purchases"), F.count_distinct("user_id").alias("n_buyers"),
+        F.sum("_s").cast("decimal(20,2)").alias("revenue"),
+        ratio(F.sum("_sd"), F.sum("_np")).alias("aov"),
         F.count_distinct(F.when(is_first_day, F.col("user_id"))).alias("new_buyers"),
         F.count_distinct(F.when(F.col("purchase_date") > F.col("_first"), F.col("user_id"))).alias("returning_buyers"),
     )
