@@ -274,11 +274,16 @@ def import_log(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
     log_dir = new_folder(spark, "import-log", out_dir)
     users = t.users.select("user_id", F.lit(True).alias("_u"))
     prods = t.fragrances.select("fragrance_id", F.lit(True).alias("_f"))
-    x = t.purchases.join(users, "user_id", "left").join(prods, "fragrance_id", "left")
+    # one row per (batch, user, product) before the existence checks, so repeat purchases are counted, not joined
+    folded = t.purchases.groupBy(F.date_format("loaded_at", "yyyy-MM-dd").alias("batch_id"), "user_id",
+                                 "fragrance_id").agg(
+        F.count("*").alias("_k"), F.min("loaded_at").alias("_start"), F.max("loaded_at").alias("_end"))
+    x = folded.join(users, "user_id", "left").join(prods, "fragrance_id", "left")
     ok = F.col("_u").isNotNull() & F.col("_f").isNotNull()
-    runs = x.groupBy(F.date_format("loaded_at", "yyyy-MM-dd").alias("batch_id")).agg(
-        F.min("loaded_at").alias("started_at"), F.max("loaded_at").alias("completed_at"),
-        F.count("*").alias("attempted"), F.count_if(ok).alias("succeeded"))
+    runs = x.groupBy("batch_id").agg(
+        F.min("_start").alias("started_at"), F.max("_end").alias("completed_at"),
+        F.sum("_k").cast("bigint").alias("attempted"),
+        F.coalesce(F.sum(F.when(ok, F.col("_k"))), F.lit(0)).cast("bigint").alias("succeeded"))
     runs = runs.withColumn("failed", F.col("attempted") - F.col("succeeded")).withColumn(
         "status", F.when(F.col("failed") == 0, "completed").otherwise("partial"))
     schema = ("batch_id string, started_at timestamp_ntz, completed_at timestamp_ntz, attempted bigint, "
