@@ -374,7 +374,9 @@ def note_recommendations(spark: SparkSession, data_dir: str, min_score: int = 8)
         join_small(liked, candidates, ["note_id"])
         .groupBy("user_id", "fragrance_id").agg(F.count("*").alias("matching_notes"))
         .join(rated, ["user_id", "fragrance_id"], "left_anti")
-        .orderBy("user_id", F.desc("matching_notes"), "fragrance_id")
+        # each user's rows together, best match first: a hash exchange on the user, not a global sort
+        .repartition("user_id")
+        .sortWithinPartitions("user_id", F.desc("matching_notes"), "fragrance_id")
     )
 
 
