@@ -11,7 +11,7 @@ rows.
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sillage.functions.columns import DEFAULT_AS_OF, as_date, as_timestamp, quarter_text
@@ -188,31 +188,58 @@ UNION ALL SELECT 'SUSPICIOUS_PATTERN', purchase_id, user_id, fragrance_id,
 # ---------------------------------------------------------------- graph upserts and import logs
 
 
-def merge_user_nodes(spark: SparkSession, current: DataFrame, batch: DataFrame, source: str, as_of: str,
-                     table_dir: str) -> DataFrame:
-    """Merge incoming user records into the user node table and write it as a new version.
+def latest_version(spark: SparkSession, table_dir: str) -> int:
+    """Number of the newest version folder (``version=<n>``) under ``table_dir``; 0 when there is none."""
+    stored = _read_or_none(spark, table_dir, "version int")
+    if stored is None:
+        return 0
+    return stored.agg(F.max("version")).first()[0] or 0
+
+
+def read_latest(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The newest complete version of a versioned table."""
+    n = latest_version(spark, table_dir)
+    return spark.read.parquet(f"{table_dir}/version={n}")
+
+
+def merge_nodes(spark: SparkSession, current: DataFrame, batch: DataFrame, key: str, fields: list[str],
+                on_match: list[str], source: str, as_of: str, table_dir: str) -> DataFrame:
+    """Merge a batch of node records into a node table and write the result as a new version.
 
-    New keys take every field, created_at = ``as_of`` and the source; known
-    keys keep their fields, take the source and last_synced_at = ``as_of``;
-    keys absent from the batch are unchanged.  The merge is a full outer join
-    on user_id, so replaying the batch yields the same table.
+    New keys take ``fields`` from the batch, created_at = ``as_of`` and the
+    source; known keys keep their fields except ``on_match`` (taken from the
+    batch), take the source and last_synced_at = ``as_of``; keys absent from
+    the batch are unchanged.  The batch is de-duplicated on the key and the
+    merge is a full outer join, so replaying a batch gives the same rows.
+    Versions are written to new folders, so ``current`` may be read from the
+    table's own newest version.
     """
     ts = as_timestamp(as_of)
-    b = batch.dropDuplicates(["user_id"]).select("user_id", F.col("username").alias("_bu"),
-                                                 F.col("country").alias("_bc"), F.lit(True).alias("_in"))
-    c = current.withColumn("_known", F.lit(True))
-    x = c.join(b, "user_id", "full")
+    b = batch.dropDuplicates([key]).select(key, *[F.col(f).alias(f"_b_{f}") for f in fields],
+                                           F.lit(True).alias("_in"))
+    x = current.withColumn("_known", F.lit(True)).join(b, key, "full")
     known, incoming = F.col("_known").isNotNull(), F.col("_in").isNotNull()
+
+    def field(f: str) -> Column:
+        keep = F.when(known & incoming, F.col(f"_b_{f}")) if f in on_match else None
+        value = F.when(known, F.col(f)).otherwise(F.col(f"_b_{f}"))
+        return (keep.otherwise(value) if keep is not None else value).alias(f)
+
     merged = x.select(
-        "user_id",
-        F.when(known, F.col("username")).otherwise(F.col("_bu")).alias("username"),
-        F.when(known, F.col("country")).otherwise(F.col("_bc")).alias("country"),
+        key, *[field(f) for f in fields],
         F.when(known, F.col("created_at")).otherwise(ts).alias("created_at"),
         F.when(incoming, F.lit(source)).otherwise(F.col("import_source")).alias("import_source"),
         F.when(known & incoming, ts).otherwise(F.col("last_synced_at")).alias("last_synced_at"),
     )
-    merged.write.mode("overwrite").parquet(table_dir)
-    return spark.read.parquet(table_dir)
+    version = latest_version(spark, table_dir) + 1
+    merged.write.mode("overwrite").parquet(f"{table_dir}/version={version}")
+    return spark.read.parquet(f"{table_dir}/version={version}")
+
+
+def merge_user_nodes(spark: SparkSession, current: DataFrame, batch: DataFrame, source: str, as_of: str,
+                     table_dir: str) -> DataFrame:
+    """Merge incoming user records (username, country) into the user node table."""
+    return merge_nodes(spark, current, batch, "user_id", ["username", "country"], [], source, as_of, table_dir)
 
 
 def upsert_purchase_edge_table(spark: SparkSession, purchases: DataFrame, users: DataFrame, fragrances: DataFrame,

@@ -161,3 +161,18 @@ def test_published_views_answer_sql(spark):
     assert names == set(loading.REPORTING_VIEWS)
     assert spark.sql("SELECT count(*) AS n FROM vw_daily_kpis").first().n >= 0
     assert spark.sql("SELECT count(*) AS n FROM vw_audit_trail").first().n > 0
+
+
+def test_node_merge_replay_gives_the_same_nodes(spark, tmp_path):
+    users = Tables(spark, ODD).users
+    current = users.filter("user_id % 3 = 0").select(
+        "user_id", "username", "country", F.lit(None).cast("timestamp_ntz").alias("created_at"),
+        F.lit(None).cast("string").alias("import_source"), F.lit(None).cast("timestamp_ntz").alias("last_synced_at"))
+    table = str(tmp_path / "nodes")
+    first = loading.merge_user_nodes(spark, current, users, "crm", "2026-01-01 00:00:00", table).toPandas()
+    # replaying the same batch on the same current table writes a second, identical version
+    again = loading.merge_user_nodes(spark, current, users, "crm", "2026-01-01 00:00:00", table)
+    assert loading.latest_version(spark, table) == 2
+    assert not compare(again, first)
+    assert not compare(loading.read_latest(spark, table), first)
+    assert len(first) == users.select("user_id").distinct().count()
