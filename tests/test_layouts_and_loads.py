@@ -94,25 +94,30 @@ def _landing(tmp_path):
     return str(land)
 
 
+def _stream(spark, land):
+    """The landing folder as a stream of one file per micro-batch."""
+    return feed_stream(spark, land, file_glob="purchases-*.parquet", files_per_batch=1)
+
+
 def test_daily_revenue_stream_restarts_without_double_counting(spark, tmp_path):
     land = _landing(tmp_path)
     root = str(tmp_path / "daily")
-    stream = feed_stream(spark, land, file_glob="purchases-*.parquet")
+    stream = _stream(spark, land)
     first = run_daily_revenue(spark, stream, root)
     assert not compare(first, duck(ODD, loading.STREAMING_DAILY_REVENUE_SQL))
     # a restart from the same checkpoint finds nothing new and changes nothing
-    again = run_daily_revenue(spark, feed_stream(spark, land, file_glob="purchases-*.parquet"), root)
+    again = run_daily_revenue(spark, _stream(spark, land), root)
     assert not compare(again, duck(ODD, loading.STREAMING_DAILY_REVENUE_SQL))
     # a late file with replays only still changes nothing
     shutil.copy(os.path.join(land, "purchases-0.parquet"), os.path.join(land, "purchases-3.parquet"))
-    later = run_daily_revenue(spark, feed_stream(spark, land, file_glob="purchases-*.parquet"), root)
+    later = run_daily_revenue(spark, _stream(spark, land), root)
     assert not compare(later, duck(ODD, loading.STREAMING_DAILY_REVENUE_SQL))
 
 
 def test_audit_stream_over_several_batches_matches_one_pass(spark, tmp_path):
     land = _landing(tmp_path)
     t = Tables(spark, ODD)
-    log = loading.run_audit_log(spark, feed_stream(spark, land, file_glob="purchases-*.parquet"), t.wishlists,
+    log = loading.run_audit_log(spark, _stream(spark, land), t.wishlists,
                                 t.users, t.fragrances, str(tmp_path / "audit"))
     expected = duck(ODD, loading.STREAMING_AUDIT_LOG_SQL)
     got = log.select("action", "ref_id", "user_id", "fragrance_id").filter("action <> 'AUTO_DELETE'")
