@@ -24,6 +24,7 @@ def _known(rows: DataFrame, t: Tables) -> DataFrame:
 
 
 def purchase_edges(t: Tables) -> DataFrame:
+    """PURCHASED edges: de-duplicated purchases of a known user and a known product."""
     return _known(t.purchases, t)
 
 
@@ -39,10 +40,12 @@ def folded_purchase_edges(t: Tables) -> DataFrame:
 
 
 def rating_edges(t: Tables) -> DataFrame:
+    """RATED edges: ratings of a known user and a known product."""
     return _known(t.ratings, t)
 
 
 def wish_edges(t: Tables) -> DataFrame:
+    """WISHLISTED edges: wishlist rows of a known user and a known product."""
     return _known(t.wishlists, t)
 
 

@@ -114,6 +114,7 @@ def wear_session_rules() -> dict[str, Column]:
 
 
 def preference_log_rules() -> dict[str, Column]:
+    """Rule name -> condition that is true when a preference-log document breaks it."""
     rules = {f"present_{f}": ~_present(f) for f in ("user_id", "username", "logged_at")}
     budget_ok = (is_object(json_kind(_doc(), "$.budget_range_usd"))
                  & is_number(json_kind(_doc(), "$.budget_range_usd.min"))
@@ -134,6 +135,7 @@ def preference_log_rules() -> dict[str, Column]:
 
 
 def market_trend_rules() -> dict[str, Column]:
+    """Rule name -> condition that is true when a market document breaks it."""
     rules = {f"present_{f}": ~_present(f) for f in
              ("region", "country", "period", "market_size_usd_millions", "yoy_growth_percent")}
     cats = _get("top_selling_categories", "array<variant>")
@@ -173,6 +175,7 @@ def broken_rules(raw: DataFrame, rules: dict[str, Column], object_rule: bool = T
 
 
 def tag_result(checked: DataFrame) -> DataFrame:
+    """Tag mode: per document, the number of broken rules and whether it is valid."""
     n = F.size("broken_rules").cast("int")
     return checked.select("doc_id", n.alias("n_violations"), (n == 0).alias("valid"))
 
