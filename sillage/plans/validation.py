@@ -16,7 +16,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sillage.sources.documents import is_integer, is_number, is_object, is_string, json_kind
+from sillage.sources.documents import is_integer, is_number, is_object, is_string, json_kind, spread
 from sillage.sources.tables import Tables
 from sillage.sources.workspace import new_folder
 
@@ -90,7 +90,7 @@ def _body_object() -> Column:
 
 
 def _parse(raw: DataFrame) -> DataFrame:
-    return raw.withColumn("_v", F.try_parse_json("body"))
+    return spread(raw).withColumn("_v", F.try_parse_json("body"))
 
 
 def wear_session_rules() -> dict[str, Column]:

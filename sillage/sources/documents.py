@@ -70,10 +70,26 @@ def parsed(df: DataFrame) -> Column:
     return F.when(F.schema_of_variant(v).startswith("OBJECT"), v)
 
 
+def spread(raw: DataFrame) -> DataFrame:
+    """Spread a document feed stored in fewer splits than the cluster has cores.
+
+    Parsing JSON is CPU-bound.  A feed written as one large row group is read
+    by one task, so when the scan has fewer partitions than the default
+    parallelism, the raw documents are hash-spread over that many tasks
+    first.  A large feed already has more splits than cores and is left as it
+    is, so no shuffle is added at scale.
+    """
+    spark = raw.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if raw.rdd.getNumPartitions() < cores:
+        return raw.repartition(cores)
+    return raw
+
+
 def wear_session_frame(raw: DataFrame) -> DataFrame:
     """One typed row per wear-session document."""
     v = F.col("_v")
-    body = raw.withColumn("_v", parsed(raw))
+    body = spread(raw).withColumn("_v", parsed(raw))
     extra = F.when(is_object(json_kind(v, "$.extra_data")), F.get_json_object("body", "$.extra_data"))
     return body.select(
         "doc_id", "received_at",
@@ -96,7 +112,7 @@ def wear_session_frame(raw: DataFrame) -> DataFrame:
 def preference_log_frame(raw: DataFrame) -> DataFrame:
     """One typed row per stated-preference document."""
     v = F.col("_v")
-    body = raw.withColumn("_v", parsed(raw))
+    body = spread(raw).withColumn("_v", parsed(raw))
     budget = F.when(is_object(json_kind(v, "$.budget_range_usd")), F.lit(True))
     return body.select(
         "doc_id", "received_at",
