@@ -23,7 +23,7 @@ from sillage.functions.columns import round_half_up
 from sillage.operators.joins import join_small
 from sillage.operators.pairs import group_pairs
 from sillage.sources.tables import Tables
-from sillage.sources.workspace import ensure_checkpoint_dir, new_folder
+from sillage.sources.workspace import ensure_checkpoint_dir, new_folder, read_or_empty
 
 EDGE_TYPES = ["PURCHASED", "RATED", "WISHLISTED", "HAS_NOTE", "MADE_BY", "SIMILAR_TO", "SIMILAR_TASTE"]
 NODE_LABELS = ["User", "Fragrance", "Brand", "Note"]
@@ -110,8 +110,8 @@ def build_product_graph(spark: SparkSession, data_dir: str, out_dir: str | None
     root = new_folder(spark, "graph", out_dir)
     graph_nodes(t).write.mode("overwrite").partitionBy("label").parquet(f"{root}/nodes")
     graph_edges(t).write.mode("overwrite").partitionBy("edge_type").parquet(f"{root}/edges")
-    edges = spark.read.parquet(f"{root}/edges")
-    return edges.select(F.col("edge_type").cast("string"), "edge_id", "src_id", "dst_id")
+    edges = read_or_empty(spark, f"{root}/edges", "edge_id bigint, src_id bigint, dst_id bigint, edge_type string")
+    return edges.select("edge_type", "edge_id", "src_id", "dst_id")
 
 
 _KNOWN_CTE = """

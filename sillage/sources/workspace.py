@@ -12,7 +12,8 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -40,3 +41,11 @@ def new_folder(spark: SparkSession, job: str, out_dir: str | None = None) -> str
     if out_dir:
         return out_dir.rstrip("/")
     return f"{shared_root(spark)}/sillage-{job}-{uuid.uuid4().hex[:12]}"
+
+
+def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The Parquet table at ``path`` with ``schema``; empty when nothing has been written there yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
