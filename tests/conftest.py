@@ -21,6 +21,7 @@ def spark():
         .config("spark.ui.enabled", "false")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.driver.memory", "8g")
+        .config("spark.sql.warehouse.dir", tempfile.mkdtemp(prefix="sillage-warehouse-"))
     )
     session = builder.getOrCreate()
     if not session.conf.get("spark.checkpoint.dir", None):
