@@ -1,11 +1,13 @@
 """The distributed building blocks against their plain forms, including their fallback paths."""
 
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from conftest import data_dir
 from oracle import compare
 from sillage.operators.joins import join_small
 from sillage.operators.pairs import group_pairs
+from sillage.operators.quintiles import global_ntile
 from sillage.sources.tables import Tables
 
 
@@ -33,3 +35,14 @@ def test_salted_join_equals_broadcast_join(spark):
         salted = join_small(big, small, ["fragrance_id"], how, max_rows=0, salts=7)
         cols = broadcast.columns
         assert not compare(salted.select(*cols), broadcast.toPandas()), how
+
+
+def test_quintiles_on_small_and_tied_inputs(spark):
+    # made-up metric values for the test: ties, a NULL and sizes that do not divide by five
+    for n in (1, 4, 7, 23):
+        rows = [(i, (i * 7) % 3 if i % 5 else None) for i in range(n)]
+        df = spark.createDataFrame(rows, "id bigint, v int")
+        order = [F.asc_nulls_last("v"), F.asc("id")]
+        mine = global_ntile(df, order, 5, "q").select("id", "q")
+        plain = df.withColumn("q", F.ntile(5).over(Window.orderBy(*order))).select("id", "q")
+        assert not compare(mine, plain.toPandas()), n
