@@ -181,3 +181,11 @@ def test_node_merge_replay_gives_the_same_nodes(spark, tmp_path):
     assert not compare(again, first)
     assert not compare(loading.read_latest(spark, table), first)
     assert len(first) == users.select("user_id").distinct().count()
+
+
+def test_user_buckets_need_no_shuffle_for_per_user_work(spark, tmp_path):
+    name = storage.write_user_buckets(Tables(spark, ODD).purchases, 4, str(tmp_path / "b"))
+    per_user = spark.table(name).groupBy("user_id").agg(F.sum("price_paid"))
+    plan = per_user._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan
+    assert per_user.count() == Tables(spark, ODD).purchases.select("user_id").distinct().count()
