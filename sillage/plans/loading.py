@@ -185,6 +185,27 @@ UNION ALL SELECT 'SUSPICIOUS_PATTERN', purchase_id, user_id, fragrance_id,
 """
 
 
+AUDIT_TRAIL_SQL = """
+WITH p AS (SELECT DISTINCT * FROM purchases),
+a AS (SELECT * FROM p WHERE (user_id IS NULL OR user_id IN (SELECT user_id FROM users))
+    AND fragrance_id IN (SELECT fragrance_id FROM fragrances)
+    AND price_paid > 0 AND (bottle_size_ml IS NULL OR bottle_size_ml BETWEEN 1 AND 1000)
+    AND purchase_date <= DATE '2026-01-01')
+SELECT 'INSERT' AS action, purchase_id AS ref_id, user_id, fragrance_id,
+  format('user {} bought fragrance {} for {}', coalesce(user_id::VARCHAR, 'NULL'), fragrance_id,
+         coalesce(price_paid::VARCHAR, 'NULL')) AS details FROM a
+UNION ALL SELECT 'TRANSACTION_COMPLETE', purchase_id, user_id, fragrance_id, format('purchase {} recorded', purchase_id) FROM a
+UNION ALL SELECT 'AUTO_DELETE', min(purchase_id), user_id, fragrance_id,
+  format('removed fragrance {} from the wishlist of user {} after purchase', fragrance_id, user_id) FROM a
+  WHERE user_id IS NOT NULL AND EXISTS (SELECT 1 FROM wishlists w WHERE w.user_id = a.user_id AND w.fragrance_id = a.fragrance_id)
+  GROUP BY user_id, fragrance_id
+UNION ALL SELECT 'SUSPICIOUS_PATTERN', purchase_id, user_id, fragrance_id,
+  format('user {} has now purchased fragrance {} {} times; review recommended', user_id, fragrance_id, c) FROM (
+  SELECT a.*, row_number() OVER (PARTITION BY a.user_id, a.fragrance_id ORDER BY a.purchase_date, a.purchase_id) AS c
+  FROM a WHERE a.user_id IS NOT NULL) WHERE c > 3
+"""
+
+
 # ---------------------------------------------------------------- graph upserts and import logs
 
 
