@@ -464,3 +464,10 @@ def recent_imports(spark: SparkSession, data_dir: str, k: int = 10, out_dir: str
 
 
 RECENT_IMPORTS_SQL = IMPORT_LOG_SQL + " ORDER BY started_at DESC, batch_id DESC LIMIT 10"
+
+
+REFRESH_SNAPSHOTS_SQL = """
+SELECT 'product_snapshot' AS snapshot, count(*) AS n_rows, TIMESTAMP '2026-01-01 00:00:00' AS refreshed_at FROM fragrances
+UNION ALL SELECT 'customer_snapshot', count(*), TIMESTAMP '2026-01-01 00:00:00' FROM users
+UNION ALL SELECT 'brand_snapshot', count(*), TIMESTAMP '2026-01-01 00:00:00' FROM brands
+"""
