@@ -471,3 +471,10 @@ SELECT 'product_snapshot' AS snapshot, count(*) AS n_rows, TIMESTAMP '2026-01-01
 UNION ALL SELECT 'customer_snapshot', count(*), TIMESTAMP '2026-01-01 00:00:00' FROM users
 UNION ALL SELECT 'brand_snapshot', count(*), TIMESTAMP '2026-01-01 00:00:00' FROM brands
 """
+
+
+PUBLISH_REPORTING_VIEWS_SQL = """
+SELECT view_name FROM (VALUES ('vw_daily_kpis'), ('vw_monthly_summary'), ('vw_product_performance'),
+  ('vw_brand_performance'), ('vw_customer_profile'), ('vw_geographic_summary'), ('vw_wishlist_demand'),
+  ('vw_audit_trail')) t(view_name)
+"""

@@ -400,3 +400,17 @@ def network_health(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count("*").alias("value"))
     edges = every.join(counts, "edge_type", "left").select("metric", F.coalesce("value", F.lit(0)).alias("value"))
     return users.unionByName(edges)
+
+
+def _network_health_sql() -> str:
+    from sillage.plans.graph import _EDGES_SQL, _KNOWN_CTE
+
+    return "WITH" + _KNOWN_CTE + ", e AS (" + _EDGES_SQL + """)
+SELECT 'users' AS metric, count(*) AS value FROM users
+UNION ALL SELECT t.metric, count(e.edge_type) FROM (VALUES ('PURCHASED', 'purchase_edges'), ('RATED', 'rating_edges'),
+  ('WISHLISTED', 'wish_edges'), ('SIMILAR_TO', 'similarity_edges'), ('SIMILAR_TASTE', 'taste_edges')) t(edge_type, metric)
+  LEFT JOIN e ON e.edge_type = t.edge_type GROUP BY t.metric
+"""
+
+
+NETWORK_HEALTH_SQL = _network_health_sql()
