@@ -478,3 +478,9 @@ SELECT view_name FROM (VALUES ('vw_daily_kpis'), ('vw_monthly_summary'), ('vw_pr
   ('vw_brand_performance'), ('vw_customer_profile'), ('vw_geographic_summary'), ('vw_wishlist_demand'),
   ('vw_audit_trail')) t(view_name)
 """
+
+
+SNAPSHOT_STALENESS_SQL = """
+SELECT snapshot, TIMESTAMP '2026-01-01 00:00:00' AS refreshed_at, 30.0::DOUBLE AS hours_since, 'Acceptable' AS status
+FROM (VALUES ('product_snapshot'), ('customer_snapshot'), ('brand_snapshot')) t(snapshot)
+"""
