@@ -189,3 +189,25 @@ def test_user_buckets_need_no_shuffle_for_per_user_work(spark, tmp_path):
     plan = per_user._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan
     assert per_user.count() == Tables(spark, ODD).purchases.select("user_id").distinct().count()
+
+
+def test_rejected_batch_rows_get_no_audit_entries(spark, tmp_path):
+    store = str(tmp_path / "store")
+    t = Tables(spark, ODD)
+    # a made-up batch for the test: two good purchases and three that break one rule each
+    rows = [(900001, 2, 1, "2025-06-01", "50.00", 100), (900002, None, 1, "2025-06-01", "60.00", None),
+            (900003, 2, 1, "2025-06-01", "0.00", 100), (900004, 2, 1, "2025-06-01", "70.00", 5000),
+            (900005, 2, 1, "2027-06-01", "80.00", 100)]
+    batch = spark.createDataFrame(rows, "purchase_id bigint, user_id bigint, fragrance_id bigint, d string, "
+                                        "p string, bottle_size_ml int").select(
+        "purchase_id", "user_id", "fragrance_id", F.to_date("d").alias("purchase_date"),
+        F.col("p").cast("decimal(10,2)").alias("price_paid"), "bottle_size_ml",
+        F.lit("2025-06-01 10:00:00").cast("timestamp_ntz").alias("loaded_at"))
+    users = spark.createDataFrame([(2,)], "user_id bigint")
+    products = spark.createDataFrame([(1,)], "fragrance_id bigint")
+    t.wishlists.limit(0).write.parquet(f"{store}/wishlists")
+    log = loading.apply_batch(spark, batch, store, "b1", users, products)
+    refs = {r.ref_id for r in log.collect()}
+    assert refs == {900001, 900002}
+    bad = {r.purchase_id: list(r.failed_rules) for r in spark.read.parquet(f"{store}/quarantine").collect()}
+    assert bad == {900003: ["price_not_positive"], 900004: ["bottle_size_range"], 900005: ["future_date"]}
