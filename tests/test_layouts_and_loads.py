@@ -211,3 +211,24 @@ def test_rejected_batch_rows_get_no_audit_entries(spark, tmp_path):
     assert refs == {900001, 900002}
     bad = {r.purchase_id: list(r.failed_rules) for r in spark.read.parquet(f"{store}/quarantine").collect()}
     assert bad == {900003: ["price_not_positive"], 900004: ["bottle_size_range"], 900005: ["future_date"]}
+
+
+def test_feed_load_resumes_where_it_stopped(spark, tmp_path):
+    from sillage.streaming.purchases import run_feed_load
+
+    land = _landing(tmp_path)
+    # stop after the first arrival file: the later files appear only after the first run
+    later = tmp_path / "later"
+    later.mkdir()
+    for name in ("purchases-1.parquet", "purchases-2.parquet"):
+        shutil.move(os.path.join(land, name), later / name)
+    t = Tables(spark, ODD)
+    root = str(tmp_path / "load")
+    run_feed_load(spark, _stream(spark, land), t.users, t.fragrances, root)
+    for name in ("purchases-1.parquet", "purchases-2.parquet"):
+        shutil.move(later / name, os.path.join(land, name))
+    run_feed_load(spark, _stream(spark, land), t.users, t.fragrances, root)
+    accepted = spark.read.parquet(f"{root}/accepted").select("purchase_id")
+    one_pass = storage.ingest_purchase_feed(spark, ODD, out_dir=str(tmp_path / "one_pass")).select("purchase_id")
+    assert accepted.count() == accepted.distinct().count()
+    assert not compare(accepted, one_pass.toPandas())
