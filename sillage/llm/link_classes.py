@@ -4,9 +4,10 @@ Items that share a key (a band of a MinHash signature, a rare token) are
 candidates for a link.  A group of thousands of near copies would give
 millions of pairs, so links are looked for in two steps:
 
-1. every item is compared with eight items of its group, drawn by a hash, and
-   the links found are joined into classes.  Near copies of one text may be too
-   far apart to be linked to each other, but hardly to all eight;
+1. every item is compared with the most central item of its group, and the
+   links found are joined into classes.  Near copies of one text are often too
+   far apart to be linked to each other, but each is close to the original,
+   which shares more keys with the others than any of them;
 2. groups that still hold several classes are compared in full, but only
    across classes: pairs inside one class could not change the result.
 
@@ -23,8 +24,6 @@ from pyspark.sql import functions as F
 from sillage.llm.stored import stored
 from sillage.operators.joins import join_small
 
-PIVOTS = 8
-
 
 def components(edges: DataFrame, name: str) -> DataFrame:
     """(id, class): the smallest id reachable over ``edges`` (a, b), for every id that has an edge.
@@ -63,10 +62,13 @@ def link_classes(members: DataFrame, confirm: Callable[[DataFrame], DataFrame],
     groups = members.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high")).filter("low < high")
     groups = stored(groups.select("key"), name)
     members = stored(join_small(members, groups, ["key"]).distinct(), name)
-    pivots = members.groupBy("key").agg(F.array_distinct(F.array(
-        *(F.min_by("id", F.xxhash64(F.lit(k), "id")) for k in range(PIVOTS)))).alias("pivots"))
-    stars = members.join(pivots, "key").select("id", F.explode("pivots").alias("pivot")).filter("id <> pivot")
-    stars = stored(stars.select(F.least("id", "pivot").alias("a"), F.greatest("id", "pivot").alias("b")).distinct(), name)
+    sizes = members.groupBy("key").count()
+    shared = members.join(sizes, "key").groupBy("id").agg(F.sum("count").alias("shared"))
+    central = members.join(shared, "id").groupBy("key").agg(F.max(F.struct("shared", "id")).alias("x")).select(
+        "key", F.col("x.id").alias("pivot"))
+    stars = members.join(central, "key").filter("id <> pivot").select(
+        F.least("id", "pivot").alias("a"), F.greatest("id", "pivot").alias("b"))
+    stars = stored(stars.distinct(), name)
     found = confirm(stars).select("a", "b")
     links = stored(found if also is None else found.union(also), name)
     classes = components(links, name)
