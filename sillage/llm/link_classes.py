@@ -52,12 +52,14 @@ def components(edges: DataFrame, name: str) -> DataFrame:
 
 
 def link_classes(members: DataFrame, confirm: Callable[[DataFrame], DataFrame], name: str,
-                 also: DataFrame | None = None) -> DataFrame:
+                 also: DataFrame | None = None, linkable: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """(id, class) of every id that is linked to another one.
 
     ``members`` has rows (key, id); ids under one key are candidates.
     ``confirm`` takes candidate pairs (a, b) with a < b and returns those that
     are truly linked.  ``also`` may hold links (a, b) that are known already.
+    ``linkable`` takes the ids that step 2 is left with and returns those that
+    may have a partner among them at all.
     """
     groups = members.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high")).filter("low < high")
     groups = stored(groups.select("key"), name)
@@ -76,6 +78,9 @@ def link_classes(members: DataFrame, confirm: Callable[[DataFrame], DataFrame],
     several = labelled.groupBy("key").agg(F.min("class").alias("low"), F.max("class").alias("high")).filter(
         "low < high").select("key")
     rest = stored(labelled.join(several, "key"), name)
+    if linkable:
+        rest = stored(rest.join(linkable(rest.select("id").distinct()), "id").select(*rest.columns), name)
+    rest = rest.select("key", "id", "class")
     left, right = rest.toDF("key", "a", "class_a"), rest.toDF("key", "b", "class_b")
     across = left.join(right, "key").filter("a < b AND class_a <> class_b").select("a", "b").distinct()
     across = stored(across.join(stars, ["a", "b"], "left_anti"), name)

@@ -126,11 +126,24 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_colum
         return close.join(sets.toDF("a", "x"), "a").join(sets.toDF("b", "y"), "b").filter(
             100 * both >= THRESHOLD_PCT * (F.size("x") + F.size("y") - both)).select("a", "b").distinct()
 
+    def linkable(ids: DataFrame) -> DataFrame:
+        """Ids of which three quarters of the shingles also occur in other texts; with fewer no link is possible.
+
+        It spares comparing all documents that share a long passage and nothing else.
+        """
+        sets = stored(texts.join(ids, "id", "left_semi").mapInArrow(_full_sets, "id long, items array<long>"), "minhash")
+        alone = sets.select("id", F.explode("items").alias("item")).groupBy("item").agg(
+            F.min("id").alias("id"), F.max("id").alias("last")).filter("id = last").groupBy("id").agg(
+            F.count("*").alias("alone"))
+        sizes = sets.groupBy("id").agg(F.max(F.size("items")).alias("size"), F.count("*").alias("texts"))
+        return sizes.join(alone, "id", "left").filter(
+            "texts > 1 OR 100 * (size - coalesce(alone, 0)) >= %d * size" % THRESHOLD_PCT).select("id")
+
     # an id that occurs with several texts joins their groups
     sets = filled.select("id", *same).join(copies, same).select("id", "first")
     several = sets.groupBy("id").agg(F.min("first").alias("a")).join(sets, "id").filter("first > a")
     near = link_classes(chosen.select(F.explode("bands").alias("key"), "id"), confirm, "minhash",
-                        also=several.select("a", F.col("first").alias("b")))
+                        also=several.select("a", F.col("first").alias("b")), linkable=linkable)
     found = copies.join(near.withColumnRenamed("id", "first"), "first", "left").select(
         *same, F.coalesce("class", "first").alias("component_id"))
     return signed.select("id", *same).join(found, same, "left").select(
