@@ -25,7 +25,6 @@ BLOCKS = 1024
 MAX_REPEATS = 3
 WEIGHTS = (1, 2, 3)
 SHARDS = 64
-N_WORDS = F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
 
 
 def targets(sizes: Sequence[int], weights: Sequence[float], max_repeats: int = MAX_REPEATS) -> list[float]:
@@ -61,7 +60,8 @@ def mixing_plan(docs: DataFrame, weights: Sequence[int] = WEIGHTS, shards: int =
     """
     spark = docs.sparkSession
     place = F.xxhash64(F.lit(seed), "doc_id", "text")
-    sized = stored(docs.select("doc_id", "source", N_WORDS.alias("size"), place.alias("place")).withColumn(
+    n_words = F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
+    sized = stored(docs.select("doc_id", "source", n_words.alias("size"), place.alias("place")).withColumn(
         "block", F.pmod("place", F.lit(BLOCKS)).cast("int")), "mixing")
     blocks = stored(sized.groupBy("source", "block").agg(F.sum("size").alias("words")), "mixing")
     totals = {r.source: r.words for r in blocks.groupBy("source").agg(F.sum("words").alias("words")).collect()}
