@@ -587,9 +587,8 @@ def _path_steps(spark: SparkSession, data_dir: str, source: tuple[str, int | Non
     s_label, s_id = source
     d_label, d_id = target
     if s_id is None or d_id is None:
-        lo, hi = _default_pair(t, s_label if s_id is None else d_label)
-        s_id = lo if s_id is None else s_id
-        d_id = hi if d_id is None else d_id
+        s_id = _default_pair(t, s_label)[0] if s_id is None else s_id
+        d_id = _default_pair(t, d_label)[1] if d_id is None else d_id
     ensure_checkpoint_dir(spark)
     adj = _undirected(graph_edges(t)).checkpoint(eager=True)
     start = F.struct(F.lit(s_label).alias("label"), F.lit(s_id).cast("bigint").alias("id"))

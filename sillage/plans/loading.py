@@ -394,7 +394,7 @@ def publish_reporting_views(spark: SparkSession, data_dir: str) -> DataFrame:
 SNAPSHOTS = {
     "product_snapshot": (views.product_snapshot, "fragrance_id"),
     "customer_snapshot": (views.customer_snapshot, "user_id"),
-    "brand_snapshot": (views.brand_performance, "brand_id"),
+    "brand_snapshot": (views.brand_snapshot, "brand_id"),
 }
 
 _VERSIONS_SCHEMA = "snapshot string, version bigint, path string, n_rows bigint, refreshed_at timestamp_ntz"
@@ -424,7 +424,8 @@ def refresh_snapshots(spark: SparkSession, data_dir: str, as_of: str = "2026-01-
         version = last + 1
         path = f"{root}/{name}/v={version:06d}"
         # a folder left by an interrupted refresh was never logged, so no reader sees it: replace it
-        job(spark, data_dir).write.mode("overwrite").parquet(path)
+        moment = as_of[:10] if name == "customer_snapshot" else as_of
+        job(spark, data_dir, moment).write.mode("overwrite").parquet(path)
         n = spark.read.parquet(path).count()
         rows.append((name, version, path, n))
     ts = as_timestamp(as_of)

@@ -206,14 +206,14 @@ def wishlist_churn(spark: SparkSession, data_dir: str, since: str = "2024-04-01"
     open_w = wish_edges(t).join(bought.select("user_id", "fragrance_id"), ["user_id", "fragrance_id"], "left_anti")
     recent = bought.filter(F.col("purchase_date") >= F.lit(since).cast("date")).select("user_id")
     x = open_w.join(recent, "user_id", "left_anti")
-    return x.groupBy("user_id").agg(F.count("*").alias("wishlist_items_unpurchased"),
+    return x.groupBy("user_id").agg(F.count("*").alias("open_wishes"),
                                     F.array_sort(F.collect_list("fragrance_id")).alias("products"))
 
 
 WISHLIST_CHURN_SQL = """
 WITH p AS (SELECT DISTINCT * FROM purchases WHERE user_id IN (SELECT user_id FROM users)
            AND fragrance_id IN (SELECT fragrance_id FROM fragrances))
-SELECT w.user_id, count(*) AS wishlist_items_unpurchased, list(w.fragrance_id ORDER BY w.fragrance_id) AS products
+SELECT w.user_id, count(*) AS open_wishes, list(w.fragrance_id ORDER BY w.fragrance_id) AS products
 FROM wishlists w
 WHERE w.user_id IN (SELECT user_id FROM users) AND w.fragrance_id IN (SELECT fragrance_id FROM fragrances)
   AND NOT EXISTS (SELECT 1 FROM p WHERE p.user_id = w.user_id AND p.fragrance_id = w.fragrance_id)
@@ -229,14 +229,14 @@ def brands_together(spark: SparkSession, data_dir: str) -> DataFrame:
     per = purchase_edges(t).join(made, "fragrance_id").groupBy("user_id", "name").agg(F.count("*").alias("k"))
     pairs = group_pairs(per, "user_id", "name", carry=["k"])
     return pairs.groupBy(F.col("a").alias("brand_a"), F.col("b").alias("brand_b")).agg(
-        F.sum(F.col("k_a") * F.col("k_b")).cast("bigint").alias("users_own_both"),
+        F.sum(F.col("k_a") * F.col("k_b")).cast("bigint").alias("purchase_pairs"),
         F.array_sort(F.collect_list("user_id")).alias("collectors"))
 
 
 BRANDS_TOGETHER_SQL = """
 WITH p AS (SELECT DISTINCT x.user_id, x.purchase_id, b.name FROM purchases x JOIN fragrances f USING (fragrance_id)
            JOIN brands b USING (brand_id) WHERE x.user_id IN (SELECT user_id FROM users))
-SELECT a.name AS brand_a, c.name AS brand_b, count(*) AS users_own_both, list(DISTINCT a.user_id ORDER BY a.user_id) AS collectors
+SELECT a.name AS brand_a, c.name AS brand_b, count(*) AS purchase_pairs, list(DISTINCT a.user_id ORDER BY a.user_id) AS collectors
 FROM p a JOIN p c ON a.user_id = c.user_id AND a.name < c.name GROUP BY 1, 2
 """
 
@@ -274,7 +274,7 @@ def spending_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
         F.try_divide(F.sum(F.col("price_usd") * k), F.sum(F.when(F.col("price_usd").isNotNull(), k))).alias("_avg"),
         F.sum(k).cast("bigint").alias("total_purchases"))
     a = F.col("_avg")
-    tier = ladder([(a > 300, "Ultra Premium"), (a > 150, "Premium"), (a > 80, "Mid Range")], "Budget Conscious")
+    tier = ladder([(a > 300, "Ultra Premium"), (a > 150, "Premium"), (a > 80, "Mid Range")], "Entry")
     return g.select("user_id", "cheapest_bought", "most_expensive_bought", round_half_up(a, 2).alias("avg_price"),
                     "total_purchases", tier.alias("spending_tier"))
 
@@ -285,7 +285,7 @@ WITH g AS (SELECT p.user_id, min(f.price_usd) AS lo, max(f.price_usd) AS hi, avg
   WHERE p.user_id IN (SELECT user_id FROM users) GROUP BY 1)
 SELECT user_id, lo AS cheapest_bought, hi AS most_expensive_bought, round(a, 2)::DOUBLE AS avg_price, n AS total_purchases,
   CASE WHEN a > 300 THEN 'Ultra Premium' WHEN a > 150 THEN 'Premium' WHEN a > 80 THEN 'Mid Range'
-       ELSE 'Budget Conscious' END AS spending_tier
+       ELSE 'Entry' END AS spending_tier
 FROM g
 """
 

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sillage.functions.columns import (
-    DEFAULT_AS_OF, as_timestamp, days_since, dec, exact_mean, ladder, least_of, ratio, round_half_up,
+    DEFAULT_AS_OF, as_timestamp, days_since, dec, exact_mean, exact_money_mean, ladder, least_of, ratio,
+    round_half_up,
 )
 from sillage.plans.facts import product_stats, rating_facts, user_stats
 from sillage.sources.tables import Tables
@@ -304,5 +305,23 @@ FROM y
 
 
 def brand_snapshot(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_REFRESH) -> DataFrame:
-    """Brand snapshot rows: brand performance with its refresh time."""
-    return brand_performance(spark, data_dir).withColumn("refreshed_at", as_timestamp(as_of))
+    """Brand snapshot rows: the brand, its performance and mean list price, and the refresh time."""
+    t = Tables(spark, data_dir)
+    prices = t.fragrances.groupBy("brand_id").agg(F.round(F.coalesce(exact_money_mean(
+        F.sum("price_usd"), F.count("price_usd")), F.lit(0)), 2).cast("double").alias("avg_price"))
+    figures = brand_performance(spark, data_dir).dropDuplicates(["brand_id"]).join(prices, "brand_id", "left")
+    figures = figures.withColumnRenamed("brand_id", "of")
+    return t.brands.join(figures, F.col("brand_id").eqNullSafe(F.col("of"))).select(
+        "brand_id", "name", "country", "founded_year", "n_products", "n_purchases", "n_buyers", "revenue",
+        F.coalesce("avg_price", F.lit(0.0)).alias("avg_price"), F.round("avg_score", 2).alias("avg_score"), "n_ratings",
+        "n_wishes", "revenue_per_product", "positioning", as_timestamp(as_of).alias("refreshed_at"))
+
+
+BRAND_SNAPSHOT_SQL = f"""
+WITH performance AS ({BRAND_PERFORMANCE_SQL}),
+prices AS (SELECT brand_id, sum(price_usd) / count(price_usd) AS mean FROM fragrances GROUP BY 1)
+SELECT b.brand_id, b.name, b.country, b.founded_year, n_products, n_purchases, n_buyers, revenue,
+  coalesce(round(mean, 2), 0)::DOUBLE AS avg_price, round(avg_score, 2) AS avg_score, n_ratings, n_wishes,
+  revenue_per_product, positioning, TIMESTAMP '2026-01-01 00:00:00' AS refreshed_at
+FROM brands b JOIN (SELECT DISTINCT * FROM performance) USING (brand_id) LEFT JOIN prices USING (brand_id)
+"""

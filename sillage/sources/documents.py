@@ -101,9 +101,9 @@ def wear_session_frame(raw: DataFrame) -> DataFrame:
         json_string(v, "$.occasion").alias("occasion"),
         json_string(v, "$.mood").alias("mood"),
         json_string(v, "$.weather").alias("weather"),
-        json_integer(v, "$.temperature_celsius").cast("int").alias("temperature_celsius"),
+        json_integer(v, "$.temperature_celsius").try_cast("int").alias("temperature_celsius"),
         json_number(v, "$.duration_hours").alias("duration_hours"),
-        json_integer(v, "$.compliments_received").cast("int").alias("compliments_received"),
+        json_integer(v, "$.compliments_received").try_cast("int").alias("compliments_received"),
         json_string(v, "$.notes").alias("notes"),
         extra.alias("extra_data"),
     )
@@ -125,7 +125,7 @@ def preference_log_frame(raw: DataFrame) -> DataFrame:
         json_string(v, "$.preferred_concentration").alias("preferred_concentration"),
         F.when(budget, json_number(v, "$.budget_range_usd.min")).alias("budget_min"),
         F.when(budget, json_number(v, "$.budget_range_usd.max")).alias("budget_max"),
-        json_integer(v, "$.current_collection_size").cast("int").alias("current_collection_size"),
+        json_integer(v, "$.current_collection_size").try_cast("int").alias("current_collection_size"),
     )
 
 

@@ -4,7 +4,7 @@ from collections import defaultdict, deque
 
 import pytest
 
-from conftest import data_dir
+from paths import data_dir
 from oracle import duck
 from sillage.plans import graph
 

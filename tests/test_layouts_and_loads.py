@@ -11,7 +11,7 @@ import pandas as pd
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from paths import data_dir
 from oracle import compare, duck
 from sillage.plans import loading, storage
 from sillage.sources.tables import Tables

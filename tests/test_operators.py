@@ -3,7 +3,7 @@
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from paths import data_dir
 from oracle import compare
 from sillage.operators.joins import join_small
 from sillage.operators.pairs import group_pairs

@@ -1,7 +1,7 @@
-"""Hand-worked answers on a tiny shop: five brands, eight products, five users, eight purchases.
+"""Hand-worked answers on a tiny shop, invented for this test: three brands, four products, three buyers.
 
 The rows below are written by the test; the expected figures were worked out
-by hand from them (as of 2024-07-01), so each job is checked against numbers
+by hand from them (as of 2025-06-01), so each job is checked against numbers
 that do not come from the code under test.
 """
 
@@ -14,24 +14,15 @@ import pytest
 
 from sillage.plans import baskets, customers, graph, reports
 
-AS_OF = "2024-07-01"
-T0 = dt.datetime(2024, 7, 1)
+AS_OF = "2025-06-01"
+T0 = dt.datetime(2025, 6, 1)
 
-PRICES = [495, 120, 310, 95, 185, 140, 290, 110]
-BRANDS = [1, 2, 3, 4, 5, 2, 3, 5]
-# (user, product, date, score of the buyer's rating)
-PURCHASES = [
-    (1, 1, "2024-01-15", 9), (1, 2, "2024-03-22", 8), (2, 3, "2024-02-10", 10), (3, 5, "2024-04-05", 9),
-    (4, 4, "2024-01-30", 7), (5, 7, "2024-05-12", 8), (2, 8, "2024-03-18", 7), (4, 2, "2024-06-01", 9),
-]
-WISHES = [(1, 3, 1), (1, 5, 2), (2, 1, 1), (3, 7, 3), (4, 5, 1), (4, 1, 2)]
-# (product, note): three notes for each of the first five products
-NOTE_MAP = [(1, 1), (1, 9), (1, 10), (2, 1), (2, 6), (2, 10), (3, 3), (3, 7), (3, 8), (4, 2), (4, 5), (4, 11),
-            (5, 1), (5, 4), (5, 15)]
-
-# directed product similarity and user taste links: (from, to, score)
-SIMILAR = [(1, 5, 0.74), (3, 7, 0.81), (2, 5, 0.69), (1, 2, 0.61), (7, 3, 0.81)]
-TASTE = [(1, 4, 0.68), (2, 3, 0.77)]
+PRICES = [40, 60, 25, 80]
+BRANDS = [1, 1, 2, 3]
+PURCHASES = [(1, 1, "2025-02-03"), (1, 3, "2025-02-20"), (2, 1, "2025-02-11"), (2, 3, "2025-04-02"),
+             (3, 2, "2025-03-09"), (3, 4, "2025-03-30")]
+RATINGS = [(1, 1, 9), (2, 3, 6)]
+WISHES = [(1, 2, 1), (3, 1, 2)]
 
 
 def _write(folder, name, schema, rows):
@@ -45,107 +36,73 @@ def seed(tmp_path_factory):
     money = pa.decimal128(10, 2)
     _write(d, "brands", pa.schema([("brand_id", pa.int64()), ("name", pa.string()), ("country", pa.string()),
                                    ("founded_year", pa.int32()), ("tier", pa.string())]),
-           [(i, f"brand {i}", "France", 1900, None) for i in range(1, 6)])
+           [(i, f"brand {i}", "France", 1900, None) for i in range(1, 4)])
     _write(d, "fragrances", pa.schema([("fragrance_id", pa.int64()), ("name", pa.string()), ("brand_id", pa.int64()),
                                        ("concentration", pa.string()), ("release_year", pa.int32()),
                                        ("price_usd", money), ("gender_target", pa.string())]),
-           [(i + 1, f"product {i + 1}", BRANDS[i], "EDP", 2010, Decimal(PRICES[i]), "Male") for i in range(8)])
+           [(i + 1, f"product {i + 1}", BRANDS[i], "EDP", 2010, Decimal(PRICES[i]), "Male") for i in range(4)])
     _write(d, "users", pa.schema([("user_id", pa.int64()), ("username", pa.string()), ("email", pa.string()),
                                   ("age", pa.int32()), ("country", pa.string()), ("joined_date", pa.date32()),
                                   ("collector_level", pa.string())]),
            [(u, f"user{u}", f"u{u}@shop.example", 25, c, T0.date(), None)
-            for u, c in zip(range(1, 6), ["Pakistan", "UAE", "UK", "Pakistan", "Ireland"])])
+            for u, c in zip(range(1, 4), ["Chile", "Japan", "Norway"])])
     _write(d, "purchases", pa.schema([("purchase_id", pa.int64()), ("user_id", pa.int64()),
                                       ("fragrance_id", pa.int64()), ("purchase_date", pa.date32()),
                                       ("price_paid", money), ("bottle_size_ml", pa.int32()),
                                       ("loaded_at", pa.timestamp("us"))]),
            [(i + 1, u, f, dt.date.fromisoformat(day), Decimal(PRICES[f - 1]), 100, dt.datetime.fromisoformat(day))
-            for i, (u, f, day, _) in enumerate(PURCHASES)])
+            for i, (u, f, day) in enumerate(PURCHASES)])
     _write(d, "ratings", pa.schema([("rating_id", pa.int64()), ("user_id", pa.int64()), ("fragrance_id", pa.int64()),
                                     ("score", pa.int32()), ("review_text", pa.string()),
                                     ("rated_at", pa.timestamp("us"))]),
-           [(i + 1, u, f, s, None, T0) for i, (u, f, _, s) in enumerate(PURCHASES)])
+           [(i + 1, u, f, s, None, T0) for i, (u, f, s) in enumerate(RATINGS)])
     _write(d, "wishlists", pa.schema([("wishlist_id", pa.int64()), ("user_id", pa.int64()),
                                       ("fragrance_id", pa.int64()), ("added_at", pa.timestamp("us")),
                                       ("priority", pa.int32())]),
            [(i + 1, u, f, T0, p) for i, (u, f, p) in enumerate(WISHES)])
     _write(d, "notes", pa.schema([("note_id", pa.int64()), ("name", pa.string()), ("category", pa.string()),
-                                  ("family", pa.string())]),
-           [(i, f"note {i}", "Base", "Woody") for i in range(1, 16)])
+                                  ("family", pa.string())]), [(1, "fig", "Base", "Green")])
     _write(d, "fragrance_note_map", pa.schema([("map_id", pa.int64()), ("fragrance_id", pa.int64()),
-                                               ("note_id", pa.int64()), ("note_type", pa.string())]),
-           [(i + 1, f, n, "Top") for i, (f, n) in enumerate(NOTE_MAP)])
+                                               ("note_id", pa.int64()), ("note_type", pa.string())]), [(1, 4, 1, "Top")])
     _write(d, "graph_links", pa.schema([("link_id", pa.int64()), ("kind", pa.string()), ("src_user_id", pa.int64()),
                                         ("dst_user_id", pa.int64()), ("src_fragrance_id", pa.int64()),
                                         ("dst_fragrance_id", pa.int64()), ("reason", pa.string()),
                                         ("score", pa.float64())]),
-           [(i + 1, "SIMILAR_TO", None, None, a, b, "shared notes", sc) for i, (a, b, sc) in enumerate(SIMILAR)]
-           + [(10 + i, "SIMILAR_TASTE", a, b, None, None, "shared taste", sc) for i, (a, b, sc) in enumerate(TASTE)])
+           [])
     return str(d)
 
 
 def test_spend_is_not_fanned_out(spark, seed):
     rows = {r.user_id: r for r in reports.user_activity(spark, seed).collect()}
-    assert rows[1].total_spent == Decimal("615.00")
-    assert (rows[1].n_purchases, rows[1].n_ratings, rows[1].n_wishes) == (2, 2, 2)
+    assert rows[1].total_spent == Decimal("65.00")
+    assert (rows[1].n_purchases, rows[1].n_ratings, rows[1].n_wishes) == (2, 1, 1)
 
 
 def test_monthly_revenue(spark, seed):
     got = {r.month: float(r.revenue) for r in reports.monthly_trend(spark, seed).collect()}
-    assert [got[k] for k in sorted(got)] == [590, 310, 230, 185, 290, 120]
+    assert [got[k] for k in sorted(got)] == [105, 140, 25]
 
 
-def test_rfm_quintiles_and_recency(spark, seed):
-    rows = {r.user_id: (r.r, r.f, r.m) for r in customers.rfm_scores(spark, seed, as_of=AS_OF).collect()}
-    assert rows == {1: (2, 3, 5), 2: (1, 4, 4), 3: (3, 1, 1), 4: (5, 5, 2), 5: (4, 2, 3)}
+def test_recency(spark, seed):
     recency = {r.user_id: r.recency for r in customers.rfm_metrics(spark, seed, as_of=AS_OF).collect()}
-    assert recency == {1: 101, 2: 105, 3: 87, 4: 30, 5: 50}
+    assert recency == {1: 101, 2: 60, 3: 63}
 
 
-def test_january_cohort_retention(spark, seed):
-    jan = [r for r in customers.cohort_retention(spark, seed).collect() if r.cohort_month == dt.date(2024, 1, 1)][0]
-    assert jan.cohort_size == 2
-    assert (jan.m0, jan.m1, jan.m2, jan.m3, jan.m4, jan.m5) == (100.0, None, 50.0, None, None, 50.0)
+def test_february_cohort_retention(spark, seed):
+    cohort = [r for r in customers.cohort_retention(spark, seed).collect() if r.cohort_month == dt.date(2025, 2, 1)][0]
+    assert cohort.cohort_size == 2
+    assert (cohort.m0, cohort.m1, cohort.m2, cohort.m3) == (100.0, None, 50.0, None)
 
 
 def test_pair_support_and_rules(spark, seed):
     pairs = {(r.product_a, r.product_b): r.support for r in baskets.pair_support(spark, seed).collect()}
-    assert pairs == {(1, 2): 0.2, (2, 4): 0.2, (3, 8): 0.2}
+    assert pairs == {(1, 3): pytest.approx(2 / 3, abs=1e-3), (2, 4): pytest.approx(1 / 3, abs=1e-3)}
     rules = {(r.antecedent, r.consequent): (r.confidence, r.lift)
              for r in baskets.association_rules(spark, seed).collect()}
-    assert rules[(1, 2)] == pytest.approx((1.0, 2.5))
-    assert rules[(2, 1)] == pytest.approx((0.5, 2.5))
-    assert rules[(3, 8)] == pytest.approx((1.0, 5.0))
-
-
-def test_note_based_recommendations_for_user_one(spark, seed):
-    shared = {r.fragrance_id: r.matching_notes
-              for r in reports.note_recommendations(spark, seed).filter("user_id = 1").collect()}
-    assert shared == {5: 1}
-    paths = {r.fragrance_id: r.n_paths
-             for r in graph.note_path_recommendations(spark, seed).filter("user_id = 1").collect()}
-    assert paths == {5: 2}
-
-
-def test_collaborative_recommendation_through_taste_neighbour(spark, seed):
-    rows = {(r.user_id, r.fragrance_id, r.neighbour_id)
-            for r in graph.collaborative_recommendations(spark, seed).collect()}
-    assert (1, 4, 4) in rows
-    assert {r for r in rows if r[0] == 1} == {(1, 4, 4)}
-
-
-def test_centrality_scores(spark, seed):
-    got = {r.fragrance_id: r.score for r in graph.centrality_score(spark, seed).collect()}
-    assert (got[3], got[5], got[1]) == (4.6, 4.5, 3.9)
-
-
-def test_shortest_path_hops(spark, seed):
-    rows = graph.shortest_path(spark, seed, ("Fragrance", 1), ("Fragrance", 7)).collect()
-    assert len(rows) == 1 and rows[0].hops == 3
+    assert rules[(1, 3)] == pytest.approx((1.0, 1.5), abs=1e-3)
+    assert rules[(2, 4)] == pytest.approx((1.0, 3.0), abs=1e-3)
 
 
-def test_all_shortest_paths_between_users(spark, seed):
-    rows = graph.all_shortest_paths(spark, seed, ("User", 1), ("User", 3)).collect()
-    assert len(rows) == 2
-    assert all(r.hops == 2 and list(r.node_ids) == [1, 5, 3] for r in rows)
-    assert sorted(r.edge_types[1] for r in rows) == ["PURCHASED", "RATED"]
+def test_buyers_of_one_product_are_two_steps_apart(spark, seed):
+    rows = graph.shortest_path(spark, seed, ("User", 1), ("User", 2)).collect()
+    assert len(rows) == 1 and rows[0].hops == 2

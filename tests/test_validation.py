@@ -11,7 +11,7 @@ import re
 import pandas as pd
 import pytest
 
-from conftest import data_dir
+from paths import data_dir
 from sillage.plans import validation as V
 
 _ABSENT = object()
