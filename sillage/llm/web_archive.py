@@ -1,7 +1,7 @@
 """Web archives: writes pages as WARC records, reads them back and merges their index.
 
-Archives are text files whose records end in two line breaks, so Spark's text
-writer makes them.  A page whose payload another page also has is stored once;
+Archives are packed text files whose records end in two line breaks, so Spark's
+text writer makes them.  A page whose payload another page also has is stored once;
 the others are revisit records that point to it.
 
 Each archive yields one run of captures in order of URL key and time.  The runs
@@ -12,6 +12,7 @@ loser tree, which gives the captures of the whole crawl in one global order.
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
 from collections.abc import Iterator
 from itertools import groupby
@@ -22,6 +23,7 @@ from pyspark.sql import functions as F
 
 from sillage.llm.stored import stored
 from sillage.llm.url_filter import canonical
+from sillage.operators.joins import join_small
 from sillage.sources.workspace import new_folder
 
 ARCHIVE_BYTES = 8 << 20
@@ -48,10 +50,10 @@ def write_archives(pages: DataFrame, min_bytes: int = 0) -> str:
     rows = pages.select("page_id", "url", "captured_at", payload.alias("html"),
                         F.octet_length(payload).cast("long").alias("bytes"),
                         F.arrow_udf(_digests, "string")("html").alias("digest"))
-    kept = stored(rows.select("page_id", "bytes", "digest"), "archive").filter(F.col("bytes") >= min_bytes).groupBy(
-        "digest").agg(F.max("page_id").alias("first"), F.sum("bytes").alias("total"))
-    kept = stored(kept, "archive")
-    total = kept.agg(F.sum("total")).first()[0] or 0
+    payloads = stored(rows.select("page_id", "bytes", "digest"), "archive")
+    mean = payloads.agg(F.avg("bytes")).first()[0] or 0
+    repeated = stored(payloads.filter(F.col("bytes") >= min_bytes).groupBy("digest").agg(
+        F.max("page_id").alias("first"), F.count("*").alias("n")).filter("n > 1").drop("n"), "archive")
     revisit = F.col("first").isNotNull() & ~F.col("page_id").eqNullSafe(F.col("first"))
     clean_url = F.replace(F.replace("url", F.lit("\r"), F.lit("%0D")), F.lit("\n"), F.lit("%0A"))
 
@@ -67,13 +69,14 @@ def write_archives(pages: DataFrame, min_bytes: int = 0) -> str:
         line("WARC-Payload-Digest", F.concat(F.lit("sha1:"), "digest")), line("WARC-Payload-Length", F.col("bytes")),
         line("Content-Length", F.octet_length(body)), F.lit(BREAK), body)
     folder = new_folder(pages.sparkSession, "warc")
-    rows.join(kept.select("digest", "first"), "digest", "left").select(record.alias("record")).repartition(
-        int(total) // ARCHIVE_BYTES + 1).write.option("lineSep", BREAK * 2).text(folder)
+    # only repeated payloads are joined, so pages are written where they are read
+    join_small(rows, repeated, ["digest"], "left").select(record.alias("record")).write.options(
+        lineSep=BREAK * 2, compression="gzip", maxRecordsPerFile=int(ARCHIVE_BYTES / (mean + 500)) + 1).text(folder)
     return folder
 
 
 def records(archive: bytes) -> Iterator[tuple[int, dict[str, str], bytes]]:
-    """Offset, header fields and content of each record; its length says where the next one starts."""
+    """Offset in the unpacked archive, header fields and content of each record; its length says where the next one starts."""
     at = 0
     while at < len(archive):
         split = archive.index(b"\r\n\r\n", at)
@@ -93,7 +96,7 @@ def _captures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for path, content in zip(batch.column("path").to_pylist(), batch.column("content")):
             rows = []
-            for offset, fields, payload in records(content.as_py()):
+            for offset, fields, payload in records(gzip.decompress(content.as_py())):
                 stored_here = fields["WARC-Type"] == "response"
                 rows.append((_page(fields.get("WARC-Record-ID")), fields.get("WARC-Target-URI"), fields.get("WARC-Date"),
                              fields["WARC-Type"], _page(fields.get("WARC-Refers-To")),
