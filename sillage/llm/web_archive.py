@@ -103,7 +103,8 @@ def _captures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                              len(payload) if stored_here else int(fields["WARC-Payload-Length"]),
                              digest(payload) if stored_here else fields["WARC-Payload-Digest"].removeprefix("sha1:"),
                              path.rsplit("/", 1)[-1], offset))
-            yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema)
+            if rows:
+                yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema)
 
 
 class LoserTree:
