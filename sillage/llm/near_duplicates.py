@@ -30,6 +30,7 @@ from sillage.llm.link_classes import link_classes
 from sillage.llm.stored import stored
 from sillage.llm.word_arrays import Texts, mix, shingle_sets, text_slices
 from sillage.llm.tables import corpus_table
+from sillage.operators.joins import join_small
 
 WORDS = 5
 THRESHOLD_PCT = 75
@@ -48,36 +49,45 @@ def minima(items: np.ndarray) -> np.ndarray:
     """The smallest value of the set under each of the 128 hash functions."""
     low = np.full(MINIMA, np.iinfo(np.uint32).max, np.uint32)
     short = (items >> np.uint64(32)).astype(np.uint32)
-    for start in range(0, len(short), 2048):
-        low = np.minimum(low, ((short[start : start + 2048] ^ _FLIP) * _FACTOR).min(axis=1))
+    room = np.empty((MINIMA, min(len(short), 512)), np.uint32)
+    for start in range(0, len(short), 512):
+        part = short[start : start + 512]
+        values = np.bitwise_xor(part, _FLIP, out=room[:, : len(part)])
+        np.minimum(low, np.multiply(values, _FACTOR, out=values).min(axis=1), out=low)
     return low
 
 
 def band_keys(low: np.ndarray) -> np.ndarray:
-    keys = _BAND.copy()
-    for column in low.reshape(-1, PER_BAND).T.astype(np.uint64):
-        keys = mix(keys + column)
+    """32 keys for each row of minima."""
+    keys = np.tile(_BAND, (len(low), 1))
+    for k in range(PER_BAND):
+        keys = mix(keys + low[:, k::PER_BAND])
     return keys.view(np.int64)
 
 
 def packed_bits(low: np.ndarray) -> np.ndarray:
-    """Lowest bits of all minima, then their second bits, 64 to a word."""
-    planes = [np.packbits(((low >> np.uint32(k)) & np.uint32(1)).astype(bool)) for k in range(KEPT_BITS)]
-    return np.concatenate(planes).view(np.int64)
+    """For each row the lowest bits of all minima, then their second bits, 64 to a word."""
+    planes = [np.packbits((low >> np.uint32(k)).astype(np.uint8) & 1, axis=1) for k in range(KEPT_BITS)]
+    return np.hstack(planes).view(np.int64)
+
+
+def _lists(values: np.ndarray, filled: np.ndarray) -> pa.Array:
+    """Row i of ``values`` as a list where ``filled`` is true, else an empty list."""
+    ends = np.cumsum(filled * values.shape[1])
+    return pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()), pa.array(values[filled].ravel()))
 
 
 def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in text_slices(batches):
-        rows = []
-        for items in shingle_sets(Texts.of(batch.column("text")), WORDS):
-            low = minima(items) if len(items) else np.zeros(0, np.uint32)
-            rows.append((len(items), int(items.sum().view(np.int64)) if len(items) else 0,
-                         int(mix(items).sum().view(np.int64)) if len(items) else 0,
-                         band_keys(low) if len(items) else [], packed_bits(low) if len(items) else []))
-        size, first, second, bands, bits = zip(*rows)
+        sets = shingle_sets(Texts.of(batch.column("text")), WORDS)
+        low = np.stack([minima(items) for items in sets])
+        size = np.array([len(items) for items in sets])
+        items = np.concatenate(sets)
+        ends = np.append(0, np.cumsum(size))
+        sums = [np.diff(np.append(np.uint64(0), np.cumsum(x))[ends]).view(np.int64) for x in (items, mix(items))]
         yield pa.RecordBatch.from_arrays(
-            [batch.column("id"), pa.array(size, pa.int64()), pa.array(first, pa.int64()), pa.array(second, pa.int64()),
-             pa.array(bands, pa.list_(pa.int64())), pa.array(bits, pa.list_(pa.int64()))],
+            [batch.column("id"), pa.array(size, pa.int64()), *map(pa.array, sums),
+             _lists(band_keys(low), size > 0), _lists(packed_bits(low), size > 0)],
             ["id", "n_shingles", "sum1", "sum2", "bands", "bits"])
 
 
@@ -119,8 +129,8 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_colum
             bits.select(F.col("id").alias("b"), F.col("bits").alias("y")), "b").filter(
             estimated_similarity("x", "y") >= THRESHOLD_PCT / 100 - 6 * ESTIMATE_ERROR).select("a", "b").distinct()
         close = stored(close, "minhash")
-        wanted = close.select(F.col("a").alias("id")).union(close.select("b")).distinct()
-        sets = texts.join(wanted, "id", "left_semi").mapInArrow(_full_sets, "id long, items array<long>")
+        wanted = stored(close.select(F.col("a").alias("id")).union(close.select("b")).distinct(), "minhash")
+        sets = join_small(texts, wanted, ["id"], "left_semi").mapInArrow(_full_sets, "id long, items array<long>")
         sets = stored(sets, "minhash")
         both = F.size(F.array_intersect("x", "y"))
         return close.join(sets.toDF("a", "x"), "a").join(sets.toDF("b", "y"), "b").filter(
@@ -131,7 +141,8 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_colum
 
         It spares comparing all documents that share a long passage and nothing else.
         """
-        sets = stored(texts.join(ids, "id", "left_semi").mapInArrow(_full_sets, "id long, items array<long>"), "minhash")
+        sets = stored(join_small(texts, stored(ids, "minhash"), ["id"], "left_semi").mapInArrow(
+            _full_sets, "id long, items array<long>"), "minhash")
         alone = sets.select("id", F.explode("items").alias("item")).groupBy("item").agg(
             F.min("id").alias("id"), F.max("id").alias("last")).filter("id = last").groupBy("id").agg(
             F.count("*").alias("alone"))

@@ -116,7 +116,8 @@ def shingle_sets(texts: Texts, size: int) -> list[np.ndarray]:
     sets = []
     for a, b in zip(words.bounds[:-1], words.bounds[1:]):
         if b - a >= size:
-            sets.append(np.unique(windows[a : b - size + 1]))
+            items = np.sort(windows[a : b - size + 1])
+            sets.append(items[np.append(True, items[1:] != items[:-1])])
         elif b > a:
             value = np.array([b - a], np.uint64)
             for h in words.hashes[a:b]:
