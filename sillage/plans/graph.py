@@ -186,7 +186,7 @@ def collaborative_recommendations(spark: SparkSession, data_dir: str) -> DataFra
     owned = _owned(bought)
     links = _taste_links(t, known=True).select("user_id", "neighbour_id").distinct()
     cand = links.join(owned.withColumnRenamed("user_id", "neighbour_id"), "neighbour_id")
-    seen = t.purchases.select("user_id", "fragrance_id").unionByName(t.ratings.select("user_id", "fragrance_id"))
+    seen = t.purchase_feed.select("user_id", "fragrance_id").unionByName(t.ratings.select("user_id", "fragrance_id"))
     return cand.join(seen, ["user_id", "fragrance_id"], "left_anti").select(
         "user_id", "fragrance_id", "neighbour_id").distinct()
 
@@ -221,7 +221,7 @@ def note_path_recommendations(spark: SparkSession, data_dir: str, min_score: int
         F.sum(F.col("_r") * F.col("_m")).alias("_w"))
     reach = join_small(per_note, m, ["note_id"]).groupBy("user_id", "fragrance_id").agg(
         F.sum(F.col("_w") * F.col("_m")).cast("bigint").alias("n_paths"))
-    seen = t.purchases.select("user_id", "fragrance_id").unionByName(t.ratings.select("user_id", "fragrance_id"))
+    seen = t.purchase_feed.select("user_id", "fragrance_id").unionByName(t.ratings.select("user_id", "fragrance_id"))
     return reach.join(seen, ["user_id", "fragrance_id"], "left_anti").select("user_id", "fragrance_id", "n_paths")
 
 
@@ -545,8 +545,8 @@ def _undirected(edges: DataFrame) -> DataFrame:
 
 def _default_pair(t: Tables, label: str) -> tuple[int | None, int | None]:
     """The lowest and highest id of ``label`` that has an edge (one small aggregate)."""
-    ids = {"Fragrance": t.purchases.select(F.col("fragrance_id").alias("id")),
-           "User": t.purchases.select(F.col("user_id").alias("id"))}[label]
+    ids = {"Fragrance": t.purchase_feed.select(F.col("fragrance_id").alias("id")),
+           "User": t.purchase_feed.select(F.col("user_id").alias("id"))}[label]
     row = ids.join(_label_ids(t)[label], "id", "left_semi").agg(F.min("id"), F.max("id")).first()
     return row[0], row[1]
 
@@ -704,7 +704,7 @@ FROM (SELECT DISTINCT * FROM purchases)
 def plan_import(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each incoming buyer id, whether loading it updates or creates a user node."""
     t = Tables(spark, data_dir)
-    incoming = t.purchases.select("user_id").filter(F.col("user_id").isNotNull()).distinct()
+    incoming = t.purchase_feed.select("user_id").filter(F.col("user_id").isNotNull()).distinct()
     x = incoming.join(t.users.select("user_id", "username", F.lit(True).alias("_known")), "user_id", "left")
     return x.select("user_id", F.when(F.col("_known"), "update").otherwise("create").alias("plan"), "username")
 

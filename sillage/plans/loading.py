@@ -99,7 +99,7 @@ def _batch_audit(spark: SparkSession, store: str, batch_key: str) -> DataFrame:
 
 def seed_store(spark: SparkSession, t: Tables, store: str, before: str) -> None:
     """Start a store from the shop tables: purchases loaded before ``before`` and all wishlist rows."""
-    history = t.purchases.filter(F.to_date("loaded_at") < as_date(before))
+    history = t.purchases_where(F.col("loaded_at") < as_date(before))
     _overwrite_batch(feed.with_quarter(history).withColumn("batch", F.lit("history")), f"{store}/purchases",
                      ["quarter", "batch"])
     t.wishlists.write.mode("overwrite").parquet(f"{store}/wishlists")
@@ -112,7 +112,8 @@ def apply_purchase_batch(spark: SparkSession, data_dir: str, batch_day: str = "2
     store = new_folder(spark, "purchase-store", out_dir)
     if _read_or_none(spark, f"{store}/wishlists", SCHEMAS["wishlists"]) is None:
         seed_store(spark, t, store, batch_day)
-    batch = t.purchases.filter(F.to_date("loaded_at") == as_date(batch_day))
+    batch = t.purchases_where((F.col("loaded_at") >= as_date(batch_day)) &
+                              (F.col("loaded_at") < F.date_add(as_date(batch_day), 1)))
     return apply_batch(spark, batch, store, batch_day, t.users, t.fragrances, limit, as_of)
 
 

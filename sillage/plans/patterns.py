@@ -23,9 +23,9 @@ def _known(rows: DataFrame, t: Tables) -> DataFrame:
         t.fragrances.select("fragrance_id"), "fragrance_id", "left_semi")
 
 
-def purchase_edges(t: Tables) -> DataFrame:
-    """PURCHASED edges: de-duplicated purchases of a known user and a known product."""
-    return _known(t.purchases, t)
+def purchase_edges(t: Tables, user_id: int | None = None) -> DataFrame:
+    """PURCHASED edges: de-duplicated purchases of a known user (or only ``user_id``) and a known product."""
+    return _known(t.purchases if user_id is None else t.purchases_where(F.col("user_id") == user_id), t)
 
 
 def folded_purchase_edges(t: Tables) -> DataFrame:
@@ -56,7 +56,7 @@ def _for_user(df: DataFrame, user_id: int | None) -> DataFrame:
 def user_purchases(spark: SparkSession, data_dir: str, user_id: int | None = None) -> DataFrame:
     """Products each user bought, with list price (one row per purchase edge)."""
     t = Tables(spark, data_dir)
-    p = _for_user(purchase_edges(t), user_id)
+    p = purchase_edges(t, user_id)
     return p.join(t.fragrances.select("fragrance_id", "name", "price_usd"), "fragrance_id").select(
         "user_id", "purchase_id", "fragrance_id", "name", "price_usd", "purchase_date")
 
@@ -72,7 +72,7 @@ def user_open_wishes(spark: SparkSession, data_dir: str, user_id: int | None = N
     """Wish edges of products the user has not bought."""
     t = Tables(spark, data_dir)
     w = _for_user(wish_edges(t), user_id)
-    return w.join(t.purchases.select("user_id", "fragrance_id"), ["user_id", "fragrance_id"], "left_anti").select(
+    return w.join(t.purchase_feed.select("user_id", "fragrance_id"), ["user_id", "fragrance_id"], "left_anti").select(
         "user_id", "wishlist_id", "fragrance_id", "priority")
 
 
@@ -86,7 +86,7 @@ WHERE w.user_id IN (SELECT user_id FROM users) AND w.fragrance_id IN (SELECT fra
 def bought_and_loved(spark: SparkSession, data_dir: str, min_score: int = 8, user_id: int | None = None) -> DataFrame:
     """(purchase, rating) paths where the buyer rated the product at least ``min_score``."""
     t = Tables(spark, data_dir)
-    p = _for_user(purchase_edges(t), user_id).select("user_id", "fragrance_id", "purchase_id")
+    p = purchase_edges(t, user_id).select("user_id", "fragrance_id", "purchase_id")
     r = rating_edges(t).filter(F.col("score") >= min_score).select(
         "user_id", "fragrance_id", "rating_id", "score", "review_text")
     return p.join(r, ["user_id", "fragrance_id"]).select(
@@ -184,7 +184,7 @@ GROUP BY 1
 def unmet_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per product: wish edges of users who have not bought it themselves."""
     t = Tables(spark, data_dir)
-    open_w = wish_edges(t).join(t.purchases.select("user_id", "fragrance_id"), ["user_id", "fragrance_id"],
+    open_w = wish_edges(t).join(t.purchase_feed.select("user_id", "fragrance_id"), ["user_id", "fragrance_id"],
                                 "left_anti")
     per = open_w.groupBy("fragrance_id").agg(F.count("*").alias("users_wanting_it"))
     return t.fragrances.select("fragrance_id", "name", "price_usd").join(per, "fragrance_id")
@@ -294,11 +294,11 @@ def same_brand_cross_sell(spark: SparkSession, data_dir: str, user_id: int | Non
     """Unbought products of brands the user already bought: (user, owned product, candidate)."""
     t = Tables(spark, data_dir)
     made = t.fragrances.select("fragrance_id", "brand_id").join(t.brands.select("brand_id"), "brand_id", "left_semi")
-    owned = _for_user(purchase_edges(t), user_id).select("user_id", "fragrance_id").distinct().join(made,
+    owned = purchase_edges(t, user_id).select("user_id", "fragrance_id").distinct().join(made,
                                                                                                      "fragrance_id")
     cand = owned.join(made.select("brand_id", F.col("fragrance_id").alias("candidate_id")), "brand_id").filter(
         F.col("candidate_id") != F.col("fragrance_id"))
-    bought = t.purchases.select("user_id", F.col("fragrance_id").alias("candidate_id"))
+    bought = t.purchase_feed.select("user_id", F.col("fragrance_id").alias("candidate_id"))
     return cand.join(bought, ["user_id", "candidate_id"], "left_anti").select(
         "user_id", "brand_id", F.col("fragrance_id").alias("owned_id"), "candidate_id")
 

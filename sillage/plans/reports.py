@@ -269,7 +269,7 @@ GROUP BY u.user_id, u.username
 def open_wishlist(spark: SparkSession, data_dir: str) -> DataFrame:
     """Wishes for products the user has not bought, by priority."""
     t = Tables(spark, data_dir)
-    owned = t.purchases.select("user_id", "fragrance_id")
+    owned = t.purchase_feed.select("user_id", "fragrance_id")
     return (
         t.wishlists.join(owned, ["user_id", "fragrance_id"], "left_anti")
         .join(t.users.select("user_id", "username"), "user_id")

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 SCHEMAS: dict[str, str] = {
@@ -109,6 +109,15 @@ class Tables:
         """Purchases with replayed copies removed: one row per purchase_id."""
         return distinct_purchases(self.purchase_feed)
 
+    def purchases_where(self, condition: Column) -> DataFrame:
+        """Distinct purchases that meet ``condition``.
+
+        It is applied before replays are removed, so it reaches the scan and
+        only the rows that meet it are shuffled.  Copies are exact, so the
+        order of the two steps does not change the result.
+        """
+        return distinct_purchases(self.purchase_feed.filter(condition))
+
     @cached_property
     def ratings(self) -> DataFrame:
         return self.table("ratings")

@@ -86,12 +86,26 @@ def _close(a, b, tol):
     return a == b
 
 
+def _unit(values) -> float:
+    """The last decimal place that any of ``values`` uses, if they are rounded to eight places or fewer, else 0."""
+    floats = [x for x in values if isinstance(x, float) and math.isfinite(x)]
+    for places in range(9):
+        if all(math.isclose(x, round(x, places), rel_tol=1e-14, abs_tol=1e-14) for x in floats):
+            return 10.0 ** -places if places else 0.0
+    return 0.0
+
+
 def rows_of(pdf: pd.DataFrame) -> list[tuple]:
     return [tuple(_norm(x) for x in r) for r in pdf.itertuples(index=False, name=None)]
 
 
-def compare(spark_df, duck_df: pd.DataFrame, tol: float = 0.0100001, max_report: int = 5) -> list[str]:
-    """Return a list of differences (empty when the results agree)."""
+def compare(spark_df, duck_df: pd.DataFrame, max_report: int = 5) -> list[str]:
+    """Return a list of differences (empty when the results agree).
+
+    Numbers agree to nine digits; in a column that either side rounds, the
+    last rounded place may differ by one.  Numbers inside arrays and structs
+    may differ by 0.01.
+    """
     problems = []
     s_cols = list(spark_df.columns)
     d_cols = list(duck_df.columns)
@@ -101,9 +115,11 @@ def compare(spark_df, duck_df: pd.DataFrame, tol: float = 0.0100001, max_report:
     d_rows = sorted(rows_of(duck_df), key=_sort_key)
     if len(s_rows) != len(d_rows):
         problems.append(f"row count spark={len(s_rows)} duck={len(d_rows)}")
+    units = [max(_unit(s), _unit(d)) for s, d in zip(zip(*s_rows), zip(*d_rows))]
     bad = 0
     for a, b in zip(s_rows, d_rows):
-        if not _close(a, b, tol):
+        if not all(_close(x, y, 0.0100001 if isinstance(x, tuple) else unit * 1.00001)
+                   for x, y, unit in zip(a, b, units)):
             bad += 1
             if bad <= max_report:
                 problems.append(f"spark={a}\n   duck={b}")

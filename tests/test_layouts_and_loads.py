@@ -120,10 +120,7 @@ def test_audit_stream_over_several_batches_matches_one_pass(spark, tmp_path):
     log = loading.run_audit_log(spark, _stream(spark, land), t.wishlists,
                                 t.users, t.fragrances, str(tmp_path / "audit"))
     expected = duck(ODD, loading.STREAMING_AUDIT_LOG_SQL)
-    got = log.select("action", "ref_id", "user_id", "fragrance_id").filter("action <> 'AUTO_DELETE'")
-    assert not compare(got, expected[expected.action != "AUTO_DELETE"])
-    deletes = log.filter("action = 'AUTO_DELETE'")
-    assert deletes.count() == int((expected.action == "AUTO_DELETE").sum())
+    assert not compare(log.select("action", "ref_id", "user_id", "fragrance_id"), expected)
 
 
 def test_apply_batch_replay_changes_nothing(spark, tmp_path):

@@ -1,5 +1,6 @@
 """The distributed building blocks against their plain forms, including their fallback paths."""
 
+import pandas as pd
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -46,3 +47,11 @@ def test_quintiles_on_small_and_tied_inputs(spark):
         mine = global_ntile(df, order, 5, "q").select("id", "q")
         plain = df.withColumn("q", F.ntile(5).over(Window.orderBy(*order))).select("id", "q")
         assert not compare(mine, plain.toPandas()), n
+
+
+def test_comparison_notices_small_errors():
+    exact = pd.DataFrame({"share": [0.0123456789, 0.5], "rounded": [0.25, 1.5]})
+    assert not compare(exact, exact)
+    assert not compare(exact.assign(rounded=[0.26, 1.5]), exact)
+    assert compare(exact.assign(share=exact.share * 1.01), exact)
+    assert compare(exact.assign(rounded=[0.27, 1.5]), exact)
