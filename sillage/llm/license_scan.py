@@ -1,16 +1,17 @@
-"""License scan: fixed phrases, and an exact set-similarity join of text blocks with license notices.
+"""License scan: fixed phrases, and an exact set-similarity join of word windows with license notices.
 
-A block (a line) carries a notice when it holds at least 80% of the notice's
-distinct words.  The join finds every such block without comparing all:
+A text carries a notice when a window of it, little longer than the notice,
+holds at least 80% of the notice's distinct words.  Windows run across line
+breaks, because notices are often wrapped.  The join finds every such window
+without comparing all:
 
 * the notices' words are ordered by how many documents of the corpus hold
-  them, rarest first.  A block that holds enough of a notice must hold one of
-  its first (rarest) words, the prefix, so only blocks with a prefix word are
-  looked at;
-* a block with fewer words than the share needs is dropped (length), and so is
-  one whose first common word comes so late in the order that the words after
-  it cannot suffice (position);
-* what is left is counted in full.
+  them, rarest first.  A window that holds enough of a notice must hold one of
+  its first (rarest) words, the prefix, so only windows around a prefix word
+  are looked at;
+* a prefix word whose surroundings hold too few of the notice's words is
+  dropped;
+* around the others, every window is counted in full.
 
 Only DataFrame functions run on the texts.
 """
@@ -39,6 +40,8 @@ NOTICES = {
     "mpl-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
 }
 MIN_SHARE_PCT = 80
+#: Words that may be put in between those of a notice, such as "terms of the".
+EXTRA_WORDS = 3
 
 
 def _phrase_starts(all_words: F.Column) -> F.Column:
@@ -57,39 +60,47 @@ def _phrase_starts(all_words: F.Column) -> F.Column:
     return F.struct(*places)
 
 
-def notice_blocks(rows: DataFrame, notices: Mapping[str, str] = NOTICES) -> DataFrame:
-    """(key, label, share) for every notice that some block of the text holds; ``rows`` has key, text, words."""
+def notice_windows(rows: DataFrame, notices: Mapping[str, str] = NOTICES) -> DataFrame:
+    """(key, label, share) for every notice that some window of the text holds; ``rows`` has key and words."""
     spark = rows.sparkSession
-    sets = spark.createDataFrame(list(notices.items()), "label string, text string").select(
-        "label", F.array_distinct(alnum_words("text")).alias("notice")).collect()
-    vocabulary = sorted({w for r in sets for w in r.notice})
+    wordings = spark.createDataFrame(list(notices.items()), "label string, text string").select(
+        "label", alnum_words("text").alias("notice")).collect()
+    vocabulary = sorted({w for r in wordings for w in r.notice})
     held = F.array_intersect("words", F.array(*map(F.lit, vocabulary)))
     counts = {r.word: r["count"] for r in rows.select(F.explode_outer(held).alias("word")).groupBy("word").count().collect()}
     prefixes = []
-    for label, notice in sets:
-        ordered = sorted(notice, key=lambda w: (counts.get(w, 0), w))
+    for label, notice in wordings:
+        ordered = sorted(set(notice), key=lambda w: (counts.get(w, 0), w))
         need = -(-MIN_SHARE_PCT * len(ordered) // 100)
-        prefixes += [(w, label, ordered, i, need) for i, w in enumerate(ordered[: len(ordered) - need + 1])]
-    index = spark.createDataFrame(prefixes, "word string, label string, notice array<string>, place int, need int")
-    rare = F.array(*map(F.lit, sorted({p[0] for p in prefixes})))
-    blocks = rows.filter(F.arrays_overlap("words", rare)).select("key", F.explode(F.split("text", "\n")).alias("block")).select(
-        "key", F.array_distinct(alnum_words("block")).alias("block"))
-    found = blocks.select("key", "block", F.explode(F.array_intersect("block", rare)).alias("word")).join(
-        F.broadcast(index), "word").filter((F.size("block") >= F.col("need")) & (
-            F.size("notice") - F.col("place") >= F.col("need")))
-    common = F.size(F.array_intersect("notice", "block"))
-    return found.filter(common >= F.col("need")).groupBy("key", "label").agg(
-        F.max(common / F.size("notice")).alias("share"))
+        prefixes += [(w, label, ordered, len(notice) + EXTRA_WORDS, need) for w in ordered[: len(ordered) - need + 1]]
+    index = spark.createDataFrame(prefixes, "word string, label string, notice array<string>, n_words int, need int")
+    rare = sorted({p[0] for p in prefixes})
+    reach = max(p[3] for p in prefixes) - 1
+    near = F.transform("words", lambda w, i: F.when(w.isin(rare), F.struct(
+        w.alias("word"), F.least(i, F.lit(reach)).alias("at"),
+        F.slice("words", F.greatest(i - reach, F.lit(0)) + 1, F.lit(2 * reach + 1)).alias("near"))))
+    # the outer form, because Spark would test the plain one's array in a filter that goes through every text again
+    found = rows.filter(F.arrays_overlap("words", F.array(*map(F.lit, rare)))).select(
+        "key", F.explode_outer(F.array_compact(near)).alias("x")).select("key", "x.*").join(F.broadcast(index), "word")
+
+    def common(words: F.Column) -> F.Column:
+        return F.size(F.array_intersect("notice", words))
+
+    first = F.greatest(F.col("at") - F.col("n_words") + 1, F.lit(0))
+    around = F.slice("near", first + 1, F.col("at") - first + F.col("n_words"))
+    most = F.array_max(F.transform(F.sequence(first, "at"), lambda start: common(F.slice("near", start + 1, F.col("n_words")))))
+    return found.filter(common(around) >= F.col("need")).withColumn("most", most).filter("most >= need").groupBy(
+        "key", "label").agg(F.max(F.col("most") / F.size("notice")).alias("share"))
 
 
 def scanned(docs: DataFrame) -> DataFrame:
     """License findings of every row of ``docs`` (doc_id, text); null texts have no words and no findings.
 
     ``labels`` joins the labels of phrases and notices; ``score`` is 1 with a
-    phrase, else the largest share of a notice that a block holds.
+    phrase, else the largest share of a notice that a window holds.
     """
-    rows = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("key"), "text", alnum_words("text").alias("words"))
-    notices = notice_blocks(rows).groupBy("key").agg(F.collect_set("label").alias("notices"), F.max("share").alias("share"))
+    rows = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("key"), alnum_words("text").alias("words"))
+    notices = notice_windows(rows).groupBy("key").agg(F.collect_set("label").alias("notices"), F.max("share").alias("share"))
     places = rows.select("doc_id", "key", F.size("words").cast("long").alias("n_words"),
                          _phrase_starts(F.col("words")).alias("at"))
     every = F.concat(*(F.col(f"at.{label}") for label in PHRASES.values()))

@@ -101,6 +101,17 @@ def test_licenses(spark, odd):
     assert {r.labels for r in scanned(odd).collect()} == {""}
 
 
+def test_wrapped_license_notices(spark):
+    bsd = ("# Redistribution and use in source and binary forms, with or without\n"
+           "# modification, are permitted provided that the following conditions are met:")
+    mpl = ("/* This Source Code Form is subject to the terms of the Mozilla Public\n"
+           " * License, v. 2.0. If a copy of the MPL was not distributed with this\n * file, You can obtain one at")
+    around = [" ".join(prose(s, 400)) for s in (31, 32)]
+    texts = [bsd, mpl, f"{around[0]}\n{bsd}\n{around[1]}\n{mpl}", "Released under the terms\nof the MIT License"]
+    assert {r.doc_id: r.labels for r in scanned(docs(spark, texts)).collect()} == {
+        0: "bsd", 1: "mpl-2.0", 2: "bsd,mpl-2.0", 3: "mit"}
+
+
 def test_quality_rules(spark, odd):
     clean = [" ".join(prose(s, 50)) for s in range(190)]
     noisy = [" ".join(w + "###" for w in prose(s, 50)) for s in range(190, 200)]
