@@ -1,9 +1,9 @@
 """License scan: fixed phrases, and an exact set-similarity join of word windows with license notices.
 
 A text carries a notice when a window of it, little longer than the notice,
-holds at least 80% of the notice's distinct words.  Windows run across line
-breaks, because notices are often wrapped.  The join finds every such window
-without comparing all:
+holds at least 80% of the notice's distinct words, among them those that name
+the license.  Windows run across line breaks, because notices are often
+wrapped.  The join finds every such window without comparing all:
 
 * the notices' words are ordered by how many documents of the corpus hold
   them, rarest first.  A window that holds enough of a notice must hold one of
@@ -18,7 +18,7 @@ Only DataFrame functions run on the texts.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,17 +28,18 @@ from sillage.llm.text_columns import alnum_words
 
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 
-#: Wording of common license notices, by label.
-NOTICES = {
-    "apache-2.0": "Licensed under the Apache License, Version 2.0",
-    "bsd": "Redistribution and use in source and binary forms, with or without modification, are permitted",
-    "cc-by-nc": "Licensed under CC BY-NC 4.0",
-    "gpl": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
-           "Public License",
-    "mit": "Released under the MIT License",
-    "mit-text": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software",
-    "mpl-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
-}
+#: Label, wording and naming words of common license notices; without its naming words a notice is another license's.
+NOTICES = (
+    ("apache-2.0", "Licensed under the Apache License, Version 2.0", "apache 2"),
+    ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted", ""),
+    ("cc-by-nc", "Licensed under CC BY-NC 4.0", "nc"),
+    ("gpl", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
+            "Public License", "gnu"),
+    ("mit", "Released under the MIT License", "mit license"),
+    ("mit", "Released under the MIT Licence", "mit licence"),
+    ("mit-text", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software", ""),
+    ("mpl-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0", "mozilla"),
+)
 MIN_SHARE_PCT = 80
 #: Words that may be put in between those of a notice, such as "terms of the".
 EXTRA_WORDS = 3
@@ -60,22 +61,23 @@ def _phrase_starts(all_words: F.Column) -> F.Column:
     return F.struct(*places)
 
 
-def notice_windows(rows: DataFrame, notices: Mapping[str, str] = NOTICES) -> DataFrame:
+def notice_windows(rows: DataFrame, notices: Sequence[tuple[str, str, str]] = NOTICES) -> DataFrame:
     """(key, label, share) for every notice that some window of the text holds; ``rows`` has key and words."""
     spark = rows.sparkSession
-    wordings = spark.createDataFrame(list(notices.items()), "label string, text string").select(
-        "label", alnum_words("text").alias("notice")).collect()
+    wordings = spark.createDataFrame(list(notices), "label string, text string, names string").select(
+        "label", alnum_words("text").alias("notice"), alnum_words("names").alias("names")).collect()
     vocabulary = sorted({w for r in wordings for w in r.notice})
     held = F.array_intersect("words", F.array(*map(F.lit, vocabulary)))
     counts = {r.word: r["count"] for r in rows.select(F.explode_outer(held).alias("word")).groupBy("word").count().collect()}
     prefixes = []
-    for label, notice in wordings:
+    for label, notice, names in wordings:
         ordered = sorted(set(notice), key=lambda w: (counts.get(w, 0), w))
         need = -(-MIN_SHARE_PCT * len(ordered) // 100)
-        prefixes += [(w, label, ordered, len(notice) + EXTRA_WORDS, need) for w in ordered[: len(ordered) - need + 1]]
-    index = spark.createDataFrame(prefixes, "word string, label string, notice array<string>, n_words int, need int")
+        prefixes += [(w, label, ordered, names, len(notice) + EXTRA_WORDS, need) for w in ordered[: len(ordered) - need + 1]]
+    index = spark.createDataFrame(prefixes, (
+        "word string, label string, notice array<string>, names array<string>, n_words int, need int"))
     rare = sorted({p[0] for p in prefixes})
-    reach = max(p[3] for p in prefixes) - 1
+    reach = max(p[4] for p in prefixes) - 1
     near = F.transform("words", lambda w, i: F.when(w.isin(rare), F.struct(
         w.alias("word"), F.least(i, F.lit(reach)).alias("at"),
         F.slice("words", F.greatest(i - reach, F.lit(0)) + 1, F.lit(2 * reach + 1)).alias("near"))))
@@ -84,7 +86,8 @@ def notice_windows(rows: DataFrame, notices: Mapping[str, str] = NOTICES) -> Dat
         "key", F.explode_outer(F.array_compact(near)).alias("x")).select("key", "x.*").join(F.broadcast(index), "word")
 
     def common(words: F.Column) -> F.Column:
-        return F.size(F.array_intersect("notice", words))
+        named = F.size(F.array_except("names", words)) == 0
+        return F.when(named, F.size(F.array_intersect("notice", words))).otherwise(0)
 
     first = F.greatest(F.col("at") - F.col("n_words") + 1, F.lit(0))
     around = F.slice("near", first + 1, F.col("at") - first + F.col("n_words"))

@@ -112,6 +112,17 @@ def test_wrapped_license_notices(spark):
         0: "bsd", 1: "mpl-2.0", 2: "bsd,mpl-2.0", 3: "mit"}
 
 
+def test_a_notice_names_its_license(spark):
+    scattered = prose(33, 3000)
+    for at, word in zip(range(0, 3000, 500), "Released under the MIT License".split()):
+        scattered[at] = word
+    texts = ["Licensed under CC BY 4.0", "Released under the Apache License", " ".join(scattered), "MIT released the report under",
+             "Licensed under the Apache License, Version 1.0", "Licensed under CC BY-NC 3.0", "Released under the MIT licence",
+             "Licensed under the Apache License, Version 2.0"]
+    assert [r.labels for r in scanned(docs(spark, texts)).orderBy("doc_id").collect()] == [
+        "cc-by", "", "", "", "", "cc-by,cc-by-nc", "mit", "apache-2.0"]
+
+
 def test_quality_rules(spark, odd):
     clean = [" ".join(prose(s, 50)) for s in range(190)]
     noisy = [" ".join(w + "###" for w in prose(s, 50)) for s in range(190, 200)]
