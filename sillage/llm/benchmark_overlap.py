@@ -1,13 +1,14 @@
-"""Benchmark items that occur in documents, by SimHash of item-sized windows.
-
-1. Windows as long as an item are laid over the text wherever one of the
-   item's five-word shingles occurs; elsewhere nothing could be similar.
-2. Each window and each item gets a 64-bit SimHash of its words.  A multi-index
-   finds every pair within 11 bits: the fingerprint has four blocks of 16
-   bits, and 11 differing bits leave at most two in some block, so an item is
-   listed under all block values within two bits of its own.
-3. Pairs are confirmed by the similarity of their shingles, weighted by how
-   often each occurs: the sum of the smaller counts over that of the larger.
+"""Benchmark items that occur in documents, by the shingles of item-sized windows.
+
+1. The similarity of a window and an item is that of their five-word shingles,
+   weighted by how often each occurs: the sum of the smaller counts over that
+   of the larger.  At 0.75 or more, at least that share of the item's shingles
+   must occur in the text, so all other pairs of text and item are dropped
+   after counting; no similar pair is lost.
+2. For the pairs left, windows as long as the item are laid over the text
+   wherever one of its shingles occurs, and compared in full.
+3. The 64-bit SimHash of the words says how far a window found is from the item
+   word by word; it drops nothing.
 
 Only DataFrame functions run on the texts.
 """
@@ -24,8 +25,7 @@ from sillage.operators.joins import join_small
 
 SHINGLE_WORDS = 5
 MIN_SIMILARITY = 0.75
-BLOCKS, BLOCK_BITS, BITS_PER_BLOCK = 4, 16, 2
-RADIUS = BLOCKS * (BITS_PER_BLOCK + 1) - 1
+BLOCKS, BLOCK_BITS = 4, 16
 
 
 def with_simhash(df: DataFrame) -> DataFrame:
@@ -65,29 +65,25 @@ def benchmark_hits(docs: DataFrame, items: DataFrame) -> DataFrame:
     """
     texts = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("key"), alnum_words("text").alias("words"))
     items = stored(with_simhash(items.select("item_id", alnum_words("text").alias("words")).filter(
-        "size(words) > 0").distinct()).withColumn("item_shingles", shingles("words", SHINGLE_WORDS)), "benchmark")
-    known = items.select(F.size("words").alias("n_words"), F.posexplode("item_shingles").alias("place", "shingle")).distinct()
+        "size(words) > 0").distinct()).select(
+            "item_id", F.xxhash64("item_id", "words").alias("item"), F.size("words").alias("item_words"),
+            F.col("blocks").alias("item_blocks"), shingles("words", SHINGLE_WORDS).alias("item_shingles")), "benchmark")
+    known = items.select("item", F.size("item_shingles").alias("n"), F.posexplode("item_shingles").alias("place", "shingle"))
     # the outer form, because Spark would test the plain one's array in a filter that splits every text again
     found = join_small(texts.select("key", F.posexplode_outer(shingles("words", SHINGLE_WORDS)).alias("at", "shingle")), known,
                        ["shingle"])
-    starts = found.select("key", F.struct(F.greatest(F.col("at") - F.col("place"), F.lit(0)).alias("start"), "n_words").alias(
-        "window")).groupBy("key").agg(F.collect_set("window").alias("windows"))
-    windows = texts.join(stored(starts, "benchmark"), "key").select("doc_id", "key", F.explode(F.transform(
-        "windows", lambda w: F.struct(w.start.alias("start"), F.slice("words", w.start + 1, w.n_words).alias("words")))).alias(
-        "w")).select("doc_id", "key", "w.start", "w.words")
-    windows = stored(with_simhash(windows), "benchmark")
-    flips = F.filter(F.sequence(F.lit(0), F.lit((1 << BLOCK_BITS) - 1)), lambda f: F.bit_count(f) <= BITS_PER_BLOCK)
-    index = items.select("item_id", F.posexplode("blocks").alias("block", "value")).select(
-        "item_id", "block", "value", F.explode(flips).alias("flip")).select(
-        "item_id", "block", F.col("value").bitwiseXOR(F.col("flip")).alias("value"))
-    pairs = windows.select("key", "start", F.size("words").alias("n_words"), F.posexplode("blocks").alias("block", "value")).join(
-        index, ["block", "value"]).select("key", "start", "n_words", "item_id").distinct()
-    wanted = items.select("item_id", F.col("blocks").alias("item_blocks"), "item_shingles")
-    distance = sum(F.bit_count(F.get("blocks", F.lit(b)).bitwiseXOR(F.get("item_blocks", F.lit(b)))) for b in range(BLOCKS))
-    close = windows.withColumn("n_words", F.size("words")).join(pairs, ["key", "start", "n_words"]).join(
-        wanted, "item_id").withColumn("distance", distance).filter(F.col("distance") <= RADIUS)
-    close = close.withColumn("shingles", shingles("words", SHINGLE_WORDS)).withColumn(
+    pairs = found.groupBy("key", "item", "n").agg(
+        F.collect_set("place").alias("places"),
+        F.collect_set(F.greatest(F.col("at") - F.col("place"), F.lit(0))).alias("starts")).filter(
+            F.size("places") >= MIN_SIMILARITY * F.col("n")).select("key", "item", "starts")
+    windows = join_small(texts.join(stored(pairs, "benchmark"), "key"), items, ["item"]).select(
+        "doc_id", "key", "item_id", "item_blocks", "item_shingles", F.explode_outer(F.transform("starts", lambda start: F.struct(
+            start.alias("start"), F.slice("words", start + 1, F.col("item_words")).alias("words")))).alias("w")).select(
+                "*", "w.*").drop("w")
+    close = windows.withColumn("shingles", shingles("words", SHINGLE_WORDS)).withColumn(
         "similarity", weighted_similarity("shingles", "item_shingles")).filter(F.col("similarity") >= MIN_SIMILARITY)
+    distance = sum(F.bit_count(F.get("blocks", F.lit(b)).bitwiseXOR(F.get("item_blocks", F.lit(b)))) for b in range(BLOCKS))
+    close = with_simhash(close).withColumn("distance", distance).withColumn("n_words", F.size("words"))
     best = F.max(F.struct("similarity", -F.col("distance"), -F.col("start"), "start", "n_words", "distance")).alias("x")
     return close.groupBy("key", "doc_id", "item_id").agg(best).select(
         "key", "doc_id", "item_id", F.col("x.start").alias("first_word"), "x.n_words", "x.distance", "x.similarity")

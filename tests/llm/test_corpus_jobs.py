@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -101,6 +102,25 @@ def test_licenses(spark, odd):
     assert {r.labels for r in scanned(odd).collect()} == {""}
 
 
+def test_benchmark_items_with_another_end_are_found(spark):
+    items = [prose(s, 24 + s % 30) for s in range(100, 300)]
+    texts = [prose(s, 9) + item[: len(item) - 1 - s % 6] + prose(-s, 40) for s, item in enumerate(items, 1000)]
+
+    def counted(words):
+        return Counter(tuple(words[i:i + 5]) for i in range(len(words) - 4))
+
+    def similarity(item, text):
+        a, windows = counted(item), [counted(text[i:i + len(item)]) for i in range(len(text) - 4)]
+        return max((a & w).total() / (a | w).total() for w in windows)
+
+    expected = {i: x for i, pair in enumerate(zip(items, texts)) if (x := similarity(*pair)) >= 0.75}
+    assert 100 < len(expected) < 200
+    table = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(items)], "item_id long, text string")
+    got = benchmark_hits(docs(spark, [" ".join(t) for t in texts]), table).collect()
+    assert all(r.doc_id == r.item_id for r in got)
+    assert {r.doc_id: r.similarity for r in got} == pytest.approx(expected)
+
+
 def test_wrapped_license_notices(spark):
     bsd = ("# Redistribution and use in source and binary forms, with or without\n"
            "# modification, are permitted provided that the following conditions are met:")
