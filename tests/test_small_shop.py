@@ -106,3 +106,17 @@ def test_pair_support_and_rules(spark, seed):
 def test_buyers_of_one_product_are_two_steps_apart(spark, seed):
     rows = graph.shortest_path(spark, seed, ("User", 1), ("User", 2)).collect()
     assert len(rows) == 1 and rows[0].hops == 2
+
+
+def test_ordinals_of_a_big_buyer_are_spread(spark, tmp_path):
+    counts = {1: 5000, 2: 3, 3: 3, 4: 1}
+    buyers = [u for u, n in counts.items() for _ in range(n)]
+    _write(tmp_path, "purchases", pa.schema([
+        ("purchase_id", pa.int64()), ("user_id", pa.int64()), ("fragrance_id", pa.int64()), ("purchase_date", pa.date32()),
+        ("price_paid", pa.decimal128(10, 2)), ("bottle_size_ml", pa.int32()), ("loaded_at", pa.timestamp("us"))]),
+        [(i, u, 1, T0.date(), Decimal(9), 50, T0) for i, u in enumerate(buyers)])
+    curve = customers.retention_curve(spark, str(tmp_path))
+    sizes = curve.rdd.mapPartitions(lambda rows: [sum(1 for _ in rows)]).collect()
+    assert sum(sizes) == 5000 and max(sizes) < 5000
+    got = {r.ordinal: (r.n_buyers, r.change_pct) for r in curve.collect()}
+    assert got == {1: (4, None), 2: (3, -25.0), 3: (3, 0.0), 4: (1, -66.7)} | {i: (1, 0.0) for i in range(5, 5001)}
