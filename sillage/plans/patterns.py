@@ -223,21 +223,20 @@ GROUP BY 1
 
 
 def brands_together(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Brand pairs (by name order) bought by one user: purchase-pair paths and the collectors."""
+    """Brand pairs (by name order) bought by one user: one row per pair and user, with the purchase-pair paths."""
     t = Tables(spark, data_dir)
     made = t.fragrances.select("fragrance_id", "brand_id").join(t.brands.select("brand_id", "name"), "brand_id")
     per = purchase_edges(t).join(made, "fragrance_id").groupBy("user_id", "name").agg(F.count("*").alias("k"))
     pairs = group_pairs(per, "user_id", "name", carry=["k"])
-    return pairs.groupBy(F.col("a").alias("brand_a"), F.col("b").alias("brand_b")).agg(
-        F.sum(F.col("k_a") * F.col("k_b")).cast("bigint").alias("purchase_pairs"),
-        F.array_sort(F.collect_list("user_id")).alias("collectors"))
+    return pairs.select(F.col("a").alias("brand_a"), F.col("b").alias("brand_b"), "user_id",
+                        (F.col("k_a") * F.col("k_b")).alias("purchase_pairs"))
 
 
 BRANDS_TOGETHER_SQL = """
 WITH p AS (SELECT DISTINCT x.user_id, x.purchase_id, b.name FROM purchases x JOIN fragrances f USING (fragrance_id)
            JOIN brands b USING (brand_id) WHERE x.user_id IN (SELECT user_id FROM users))
-SELECT a.name AS brand_a, c.name AS brand_b, count(*) AS purchase_pairs, list(DISTINCT a.user_id ORDER BY a.user_id) AS collectors
-FROM p a JOIN p c ON a.user_id = c.user_id AND a.name < c.name GROUP BY 1, 2
+SELECT a.name AS brand_a, c.name AS brand_b, a.user_id, count(*) AS purchase_pairs
+FROM p a JOIN p c ON a.user_id = c.user_id AND a.name < c.name GROUP BY 1, 2, 3
 """
 
 

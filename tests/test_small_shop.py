@@ -12,7 +12,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from sillage.plans import baskets, customers, graph, reports
+from sillage.plans import baskets, customers, graph, patterns, reports
 
 AS_OF = "2025-06-01"
 T0 = dt.datetime(2025, 6, 1)
@@ -108,6 +108,11 @@ def test_buyers_of_one_product_are_two_steps_apart(spark, seed):
     assert len(rows) == 1 and rows[0].hops == 2
 
 
+def test_brand_pairs_have_a_row_per_buyer(spark, seed):
+    rows = patterns.brands_together(spark, seed).collect()
+    assert {tuple(r) for r in rows} == {("brand 1", "brand 2", 1, 1), ("brand 1", "brand 2", 2, 1), ("brand 1", "brand 3", 3, 1)}
+
+
 def test_ordinals_of_a_big_buyer_are_spread(spark, tmp_path):
     counts = {1: 5000, 2: 3, 3: 3, 4: 1}
     buyers = [u for u, n in counts.items() for _ in range(n)]
