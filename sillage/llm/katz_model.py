@@ -23,7 +23,7 @@ from sillage.llm.stored import stored
 from sillage.llm.tables import corpus_table
 from sillage.llm.word_arrays import WHITE, Texts, column_slices, mix
 
-BLOCK_BYTES, PART_BYTES = 16 << 20, 32 << 20
+BLOCK_BYTES, PART_BYTES, SLICE_BYTES = 16 << 20, 16 << 20, 1 << 19
 #: Counts up to this one are discounted.
 SMALL_COUNTS = 5
 END = np.uint64(0x5E0D)
@@ -43,20 +43,34 @@ class Block:
     """The tokens of some texts (their words, then one end each) and the distinct words and pairs among them."""
 
     def __init__(self, texts: pa.ChunkedArray):
-        pieces = [Texts.of(part).pieces(WHITE, lower=True) for chunk in texts.chunks for part in column_slices(chunk)]
-        sizes = np.concatenate([np.diff(p.bounds) for p in pieces]) + 1
-        self.ends = np.cumsum(sizes) - 1
-        self.text = np.repeat(np.arange(len(sizes)), sizes)
-        is_word = np.ones(len(self.text), bool)
-        is_word[self.ends] = False
-        tokens = np.full(len(self.text), END)
-        tokens[is_word] = np.concatenate([p.hashes for p in pieces])
-        self.words, self.word = np.unique(tokens, return_inverse=True)
+        hashes, sizes = [], []
+        for part in (part for chunk in texts.chunks for part in column_slices(chunk, SLICE_BYTES)):
+            pieces = Texts.of(part).pieces(WHITE, lower=True)
+            hashes.append(pieces.hashes)
+            sizes.append(np.diff(pieces.bounds) + 1)
+        sizes = np.concatenate(sizes)
+        ends = np.cumsum(sizes) - 1
+        self.text = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)
+        tokens = np.insert(np.concatenate(hashes), ends - np.arange(len(ends)), END)
+        del hashes
+        self.words, self.word = _distinct(tokens)
         # every text starts after an end, so the count of ends is that of starts
         self.before = np.roll(self.word, 1)
-        self.before[self.ends[:-1] + 1] = self.before[0] = np.searchsorted(self.words, END)
-        self.pairs, self.pair_at, self.pair = np.unique(
-            mix(self.words[self.before] * _ODD + tokens), return_index=True, return_inverse=True)
+        self.before[np.append(0, ends[:-1] + 1)] = np.searchsorted(self.words, END)
+        tokens += self.words[self.before] * _ODD
+        self.pairs, self.pair = _distinct(mix(tokens))
+
+    def pair_at(self) -> np.ndarray:
+        """One place in the texts for each distinct pair."""
+        at = np.zeros(len(self.pairs), np.int32)
+        at[self.pair] = np.arange(len(self.pair))
+        return at
+
+
+def _distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted distinct values, and the place of each value among them."""
+    distinct, place = np.unique(values, return_inverse=True)
+    return distinct, place.astype(np.int32)
 
 
 def _part_bounds(keys: np.ndarray, parts: int) -> np.ndarray:
@@ -147,30 +161,30 @@ def _evaluate(docs: pa.Table, answers: pa.Table) -> pa.Table:
     def per_text(values: np.ndarray) -> np.ndarray:
         return np.bincount(block.text, weights=values, minlength=len(docs))
 
-    count, before = word_count[block.word], word_count[block.before]
-    seen = pair_count[block.pair] > 0
-    with np.errstate(divide="ignore"):
-        score = np.where(seen, np.log10(share)[block.pair] - np.log10(before + 1), np.log10(alone)[block.word])
-    waits = ~seen & (before > 0)
-    base = np.log10((count + 1) / (words.total + words.known + 1))
+    seen = (pair_count > 0)[block.pair]
+    score = np.log10(alone)[block.word]
+    score[seen] = np.log10(np.where(share > 0, share, 1))[block.pair[seen]] - np.log10(word_count + 1)[block.before[seen]]
+    score = per_text(score)
+    waits = ~seen & (word_count > 0)[block.before]
+    base = per_text(np.log10((word_count + 1) / (words.total + words.known + 1))[block.word])
     waiting = pa.ListArray.from_arrays(
         pa.array(np.concatenate(([0], np.cumsum(per_text(waits)))).astype(np.int32)),
         pa.array(block.words[block.before[waits]].view(np.int64)))
 
     ours = (pair_is_ours == 1) & (pair_count > 0)
-    at = block.pair_at[ours]
-    held = np.bincount(block.before[at], weights=share[ours], minlength=len(block.words))
+    at = block.pair_at()[ours]
+    held = np.bincount(block.before[at], weights=share[ours], minlength=len(block.words)) / (word_count + 1)
     covered = np.bincount(block.before[at], weights=alone[block.word[at]], minlength=len(block.words))
     led = np.flatnonzero(held)
     parts = pa.StructArray.from_arrays(
-        [pa.array(block.words[led].view(np.int64)), pa.array(word_count[led]), pa.array(held[led], pa.float64()), pa.array(covered[led], pa.float64())],
-        ["word", "n", "held", "covered"])
+        [pa.array(block.words[led].view(np.int64)), pa.array(held[led], pa.float64()), pa.array(covered[led], pa.float64())],
+        ["word", "held", "covered"])
     parts = pa.ListArray.from_arrays(pa.array([0] + [len(led)] * len(docs), pa.int32()), parts)  # all on the first row
     row = (docs["block"][0].as_py() << 32) + np.arange(len(docs))
     return pa.table({
         "row": row, "doc_id": docs["doc_id"], "held_out": pa.array(~docs["learns"].to_numpy()),
-        "n_tokens": per_text(np.ones(len(seen))).astype(np.int64), "n_known": per_text(count > 0).astype(np.int64),
-        "train_tokens": np.full(len(docs), words.total), "base_score": per_text(base), "score": per_text(score),
+        "n_tokens": np.bincount(block.text), "n_known": per_text((word_count > 0)[block.word]).astype(np.int64),
+        "train_tokens": np.full(len(docs), words.total), "base_score": base, "score": score,
         "waiting": waiting, "parts": parts})
 
 
@@ -194,10 +208,9 @@ def text_scores(docs: DataFrame, learns: F.Column) -> DataFrame:
     def answer(questions: pa.Table) -> pa.Table:
         return _answer(questions, parts)
 
-    shuffles = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), 1)
     spread = docs.select(
         F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)).alias("block"), F.col("doc_id").cast("long"), "text",
-        F.coalesce(learns, F.lit(False)).alias("learns")).repartition(min(blocks, 8 * shuffles), "block")
+        F.coalesce(learns, F.lit(False)).alias("learns"))
     asked = spread.groupBy("block").applyInArrow(ask, "block long, part int, keys binary, counts binary")
     answers = asked.groupBy("part").applyInArrow(
         answer, "block long, part int, answers binary, pairs int, spectrum array<long>")
@@ -207,9 +220,9 @@ def text_scores(docs: DataFrame, learns: F.Column) -> DataFrame:
     seen = stored(spread.groupBy("block").cogroup(told.groupBy("block")).applyInArrow(
         _evaluate, "row long, doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, "
         "base_score double, score double, waiting array<long>, "
-        "parts array<struct<word: long, n: long, held: double, covered: double>>"), "text-scores")
+        "parts array<struct<word: long, held: double, covered: double>>"), "text-scores")
     weights = seen.select(F.inline("parts")).groupBy("word").agg(
-        ((1 - F.sum("held") / (F.max("n") + 1)) / (1 - F.sum("covered"))).alias("weight"))
+        ((1 - F.sum("held")) / (1 - F.sum("covered"))).alias("weight"))
     backed_off = seen.select("row", F.explode("waiting").alias("word")).join(weights, "word").groupBy("row").agg(
         F.sum(F.log10("weight")).alias("backoff"))
     return seen.drop("waiting", "parts").join(backed_off, "row", "left").withColumn(

@@ -128,11 +128,11 @@ def shingle_sets(texts: Texts, size: int) -> list[np.ndarray]:
     return sets
 
 
-def column_slices(texts: pa.Array) -> Iterator[pa.Array]:
-    """The same texts in arrays of about SLICE_BYTES, and at least one text."""
+def column_slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[pa.Array]:
+    """The same texts in arrays of about ``slice_bytes``, and at least one text."""
     start = held = 0
     for i, size in enumerate(np.diff(Texts.of(texts).bounds)):
-        if held and held + size > SLICE_BYTES:
+        if held and held + size > slice_bytes:
             yield texts.slice(start, i - start)
             start, held = i, 0
         held += int(size) + 1
