@@ -26,6 +26,8 @@ from sillage.llm.word_arrays import column_slices
 from sillage.operators.joins import join_small
 
 _PAIR = 1 << 32
+#: Texts of about this size are aligned at a time.
+ALIGNED_BYTES = 1 << 19
 
 
 def byte_level_alphabet() -> dict[str, int]:
@@ -59,13 +61,14 @@ class Aligner:
 
     def encode(self, texts: list[str | None]) -> tuple[list[np.ndarray], list[np.ndarray]]:
         """Ids of both tokenizers; none for texts that are empty or that either does not keep byte for byte."""
-        full = [i for i, t in enumerate(texts) if t]
-        a, b = [np.zeros(0, np.int64)] * len(texts), [np.zeros(0, np.int64)] * len(texts)
-        in_a = self.a.encode_batch_fast([" " + texts[i] for i in full], add_special_tokens=False)
-        for i, x, y in zip(full, in_a, self.b.encode([texts[i] for i in full], num_threads=1)):
-            text = b" " + texts[i].encode()
-            if b"".join(map(self.a_bytes.__getitem__, x.ids)) == text == b"".join(map(self.b_bytes.__getitem__, y)):
-                a[i], b[i] = np.array(x.ids), np.array(y)
+        a, b = ([np.zeros(0, np.int32)] * len(texts) for _ in range(2))
+        for i, text in enumerate(texts):
+            if text:
+                # one at a time: an encoding takes some hundred bytes a token
+                x, y = self.a.encode_batch_fast([" " + text], add_special_tokens=False)[0].ids, self.b.encode(text)
+                full = b" " + text.encode()
+                if b"".join(map(self.a_bytes.__getitem__, x)) == full == b"".join(map(self.b_bytes.__getitem__, y)):
+                    a[i], b[i] = np.array(x, np.int32), np.array(y, np.int32)
         return a, b
 
     def align(self, texts: list[str | None]) -> pa.Table:
@@ -134,7 +137,7 @@ def aligned(docs: DataFrame, byte_level: str, pieces: str) -> DataFrame:
         both = aligner(byte_level, pieces)
         for batch in batches:
             start = 0
-            for part in column_slices(batch.column("text")):
+            for part in column_slices(batch.column("text"), ALIGNED_BYTES):
                 rows = both.align(part.to_pylist()).add_column(0, "doc_id", batch.column("doc_id").slice(start, len(part)))
                 yield from rows.to_batches()
                 start += len(part)
