@@ -10,12 +10,14 @@ from __future__ import annotations
 
 import hashlib
 import os
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import sentencepiece
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -28,6 +30,9 @@ from sillage.operators.joins import join_small
 _PAIR = 1 << 32
 #: Texts of about this size are aligned at a time.
 ALIGNED_BYTES = 1 << 19
+#: How the byte-level vocabulary cuts texts before it merges bytes.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+_LONG_GAP = re.compile(r"\s{1000}")
 
 
 def byte_level_alphabet() -> dict[str, int]:
@@ -51,6 +56,9 @@ class Aligner:
         alphabet = byte_level_alphabet()
         n_a, n_b = self.a.get_vocab_size(), self.b.get_piece_size()
         self.a_bytes = [bytes(alphabet[c] for c in self.a.id_to_token(i)) for i in range(n_a)]
+        special = self.a.get_added_tokens_decoder()
+        self.quick_a = tiktoken.Encoding("byte-level", pat_str=SPLIT, special_tokens={}, mergeable_ranks={
+            token: i for i, token in enumerate(self.a_bytes) if i not in special})
         self.b_bytes = [bytes([int(piece[3:5], 16)]) if self.b.is_byte(i) else piece.replace("▁", " ").encode()
                         for i, piece in enumerate(map(self.b.id_to_piece, range(n_b)))]
         ids = {token: i for i, token in reversed(list(enumerate(self.b_bytes)))}
@@ -59,13 +67,18 @@ class Aligner:
         # each id as it is written after the sign that comes before it
         self.written = [[f"{sign}{i}" for i in range(max(n_a, n_b))] for sign in ";,|"]
 
+    def encode_a(self, text: str) -> list[int]:
+        """The quick encoder cannot cut very long gaps between words; both give the same ids."""
+        if _LONG_GAP.search(text):
+            return self.a.encode(text, add_special_tokens=False).ids
+        return self.quick_a.encode_ordinary(text)
+
     def encode(self, texts: list[str | None]) -> tuple[list[np.ndarray], list[np.ndarray]]:
         """Ids of both tokenizers; none for texts that are empty or that either does not keep byte for byte."""
         a, b = ([np.zeros(0, np.int32)] * len(texts) for _ in range(2))
         for i, text in enumerate(texts):
             if text:
-                # one at a time: an encoding takes some hundred bytes a token
-                x, y = self.a.encode_batch_fast([" " + text], add_special_tokens=False)[0].ids, self.b.encode(text)
+                x, y = self.encode_a(" " + text), self.b.encode(text)
                 full = b" " + text.encode()
                 if b"".join(map(self.a_bytes.__getitem__, x)) == full == b"".join(map(self.b_bytes.__getitem__, y)):
                     a[i], b[i] = np.array(x, np.int32), np.array(y, np.int32)
@@ -125,7 +138,7 @@ def aligner(byte_level: str, pieces: str) -> Aligner:
 def aligned(docs: DataFrame, byte_level: str, pieces: str) -> DataFrame:
     """Alignment of every row of ``docs`` (doc_id, text) between two tokenizers, given by their files.
 
-    ``byte_level`` is a byte-level BPE, ``pieces`` a sentencepiece model; both
+    ``byte_level`` is a byte-level BPE that cuts texts by SPLIT, ``pieces`` a sentencepiece model; both
     must lie at these paths on every machine.  A pair of ids counts each time
     that their tokens share a byte anywhere in the corpus; ``n_best`` is the
     number of a text's links whose pair is the most frequent one of its B id.
