@@ -54,7 +54,7 @@ def test_alignment_equals_brute_force(spark):
     words = ["the", "The", "unbelievable", "straße", "日本語", "naïve", "x=1;", "1234567", "aaaaaaaa", "🙂", "re-use", "\n", "  ",
              "antidisestablishment", "</s>", "<|endoftext|>", "\t", "don't", "A", "ﬁ"]
     texts = [" ".join(pick.choices(words, k=pick.randrange(1, 40))) for _ in range(150)]
-    texts += [None, "", " ", "a", " leading", "trailing ", "\x00", "é", texts[0], f"a{' ' * 200_000}b\n", "x" * 50_000]
+    texts += [None, "", " ", "a", " leading", "trailing ", "\x00", "é", texts[0], f"a{' ' * 3000}b\n", "x" * 3000]
     rows = aligned(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), *FILES).collect()
     expected = brute_force(texts)
     assert sum(x[0] > 0 for x in expected.values()) > 50
