@@ -6,7 +6,9 @@ aggregates then skip NULL fields in means and value counts.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sillage.functions.columns import dec, ladder, round_half_even, sorted_set
@@ -216,21 +218,29 @@ SELECT region, avg(market_size_usd_millions) AS avg_size, sum(market_size_usd_mi
 """
 
 
-def _exact_avg(c: str):
-    return F.avg(F.col(c).cast("decimal(12,3)"))
+def _means(**columns: str) -> list[Column]:
+    """Two means of each column: an exact one, NULL if a value does not fit a decimal, and one of doubles."""
+    out = []
+    for name, c in columns.items():
+        exact = F.col(c).try_cast("decimal(28,12)")
+        out += [F.when(F.count(exact) == F.count(c), F.avg(exact)).alias(name), F.avg(F.col(c).cast("double")).alias(f"{name}_double")]
+    return out
+
+
+def _rounded(formula: Callable[..., Column], *means: str) -> Column:
+    """``formula`` of the means, half to even; of exact means where there are any, so that ties are ties."""
+    return F.coalesce(round_half_even(formula(*map(F.col, means)), 2),
+                      round_half_even(formula(*(F.col(f"{m}_double") for m in means)), 2))
 
 
 def weather_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weighted product performance per weather, rounded half to even."""
     g = sessions(spark, data_dir).groupBy("fragrance_id", "weather").agg(
         F.count("*").alias("n_sessions"),
-        _exact_avg("compliments_received").alias("_c"),
-        _exact_avg("duration_hours").alias("_d"),
-        _exact_avg("temperature_celsius").alias("_t"),
-    )
-    score = dec(0.5) * F.col("_c") + dec(0.3) * F.col("_d") + dec(0.2) * F.col("n_sessions")
-    return g.select("fragrance_id", "weather", "n_sessions", round_half_even(score, 2).alias("score"),
-                    round_half_even("_t", 2).alias("avg_temperature"))
+        *_means(compliments="compliments_received", duration="duration_hours", temperature="temperature_celsius"))
+    score = _rounded(lambda c, d: dec(0.5) * c + dec(0.3) * d + dec(0.2) * F.col("n_sessions"), "compliments", "duration")
+    return g.select("fragrance_id", "weather", "n_sessions", score.alias("score"),
+                    _rounded(lambda t: t, "temperature").alias("avg_temperature"))
 
 
 WEATHER_PERFORMANCE_SQL = SESSIONS_CTE + """
@@ -286,10 +296,10 @@ def session_time_series(spark: SparkSession, data_dir: str) -> DataFrame:
     s = sessions(spark, data_dir)
     g = s.groupBy(F.date_format("session_date", "yyyy-MM").alias("month")).agg(
         F.count("*").alias("n_sessions"), F.count_distinct("user_id").alias("n_users"),
-        F.count_distinct("fragrance_id").alias("n_products"), _exact_avg("duration_hours").alias("_d"),
+        F.count_distinct("fragrance_id").alias("n_products"), *_means(duration="duration_hours"),
         F.sum("compliments_received").alias("total_compliments"))
     return g.select(
-        "month", "n_sessions", "n_users", "n_products", round_half_even("_d", 2).alias("avg_duration"),
+        "month", "n_sessions", "n_users", "n_products", _rounded(lambda d: d, "duration").alias("avg_duration"),
         F.col("total_compliments").cast("bigint"),
         round_half_even(F.col("total_compliments").cast("decimal(20,0)") / F.col("n_sessions"), 2)
         .alias("compliments_per_session"))
@@ -379,13 +389,11 @@ def market_opportunity(spark: SparkSession, data_dir: str) -> DataFrame:
     cats = m.select("region", "country", "market_size_usd_millions", "yoy_growth_percent",
                     "avg_spend_per_customer_usd", F.explode("top_selling_categories").alias("c"))
     g = cats.groupBy("region", F.col("c.category").alias("category")).agg(
-        F.avg(F.col("yoy_growth_percent").cast("decimal(12,3)")).alias("_g"),
-        F.avg(F.col("avg_spend_per_customer_usd").cast("decimal(12,3)")).alias("_s"),
-        F.avg(F.col("c.market_share_percent").cast("decimal(12,3)")).alias("_m"),
+        *_means(growth="yoy_growth_percent", spend="avg_spend_per_customer_usd", share="c.market_share_percent"),
         F.sum("market_size_usd_millions").alias("total_size"),
         sorted_set("country").alias("countries"))
-    score = dec(0.4) * F.col("_g") + dec(0.035) * F.col("_s") + dec(0.25) * F.col("_m")
-    return g.select("region", "category", round_half_even(score, 2).alias("score"), "total_size", "countries")
+    score = _rounded(lambda g, s, m: dec(0.4) * g + dec(0.035) * s + dec(0.25) * m, "growth", "spend", "share")
+    return g.select("region", "category", score.alias("score"), "total_size", "countries")
 
 
 MARKET_OPPORTUNITY_SQL = MARKETS_CTE + """,
@@ -422,3 +430,25 @@ def largest_collections(spark: SparkSession, data_dir: str) -> DataFrame:
 LARGEST_COLLECTIONS_SQL = PREFERENCES_CTE + """
 SELECT doc_id, user_id, username, current_collection_size FROM prefs WHERE current_collection_size IS NOT NULL
 """
+
+
+def cost_per_wear(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each bought product cost its buyer for every time it was worn; purchases and wears are counted apart."""
+    pair = ["user_id", "fragrance_id"]
+    bought = Tables(spark, data_dir).purchases.filter("user_id IS NOT NULL").groupBy(*pair).agg(
+        F.count("*").alias("n_purchases"),
+        F.coalesce(F.sum("price_paid"), F.lit(0)).cast("decimal(20,2)").alias("total_spent"))
+    worn = sessions(spark, data_dir).groupBy(*pair).agg(F.count("*").alias("n_wears"), F.max("session_date").alias("last_worn"))
+    return bought.join(worn, pair, "left").select(
+        *pair, "n_purchases", "total_spent", F.coalesce("n_wears", F.lit(0)).alias("n_wears"), "last_worn",
+        (F.col("total_spent").cast("double") / F.col("n_wears")).alias("cost_per_wear"))
+
+
+COST_PER_WEAR_SQL = SESSIONS_CTE + """,
+b AS (SELECT user_id, fragrance_id, count(*) AS n, coalesce(sum(price_paid), 0) AS s FROM (SELECT DISTINCT * FROM purchases)
+  WHERE user_id IS NOT NULL GROUP BY 1, 2),
+w AS (SELECT user_id, fragrance_id, count(*) AS n, max(session_date) AS last_worn FROM sessions GROUP BY 1, 2)
+SELECT user_id, fragrance_id, b.n AS n_purchases, b.s::DECIMAL(20,2) AS total_spent, coalesce(w.n, 0) AS n_wears, last_worn,
+  b.s::DOUBLE / w.n AS cost_per_wear
+FROM b LEFT JOIN w USING (user_id, fragrance_id)
+"""

@@ -359,10 +359,16 @@ FROM o x JOIN o y ON x.fragrance_id = y.fragrance_id AND x.user_id < y.user_id G
 """
 
 
+def _of_known(t: Tables, facts: DataFrame) -> DataFrame:
+    """Facts whose user and product both exist."""
+    return _both_known(facts, "user_id", "fragrance_id", t.users.select(F.col("user_id").alias("id")),
+                       t.fragrances.select(F.col("fragrance_id").alias("id")))
+
+
 def bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
     """Product pairs bought by one user, counted as (purchase, purchase) paths."""
-    p = Tables(spark, data_dir).purchases.filter(F.col("user_id").isNotNull())
-    counts = p.groupBy("user_id", "fragrance_id").agg(F.count("*").alias("k"))
+    t = Tables(spark, data_dir)
+    counts = _of_known(t, t.purchases).groupBy("user_id", "fragrance_id").agg(F.count("*").alias("k"))
     pairs = group_pairs(counts, "user_id", "fragrance_id", carry=["k"])
     return pairs.groupBy(F.col("a").alias("product_a"), F.col("b").alias("product_b")).agg(
         F.sum(F.col("k_a") * F.col("k_b")).cast("bigint").alias("n_paths"),
@@ -370,7 +376,8 @@ def bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 BOUGHT_TOGETHER_SQL = """
-WITH p AS (SELECT DISTINCT * FROM purchases WHERE user_id IS NOT NULL)
+WITH p AS (SELECT DISTINCT * FROM purchases WHERE user_id IN (SELECT user_id FROM users)
+  AND fragrance_id IN (SELECT fragrance_id FROM fragrances))
 SELECT x.fragrance_id AS product_a, y.fragrance_id AS product_b, count(*) AS n_paths,
   list(DISTINCT x.user_id ORDER BY x.user_id) AS buyers
 FROM p x JOIN p y ON x.user_id = y.user_id AND x.fragrance_id < y.fragrance_id GROUP BY 1, 2
@@ -407,7 +414,7 @@ def product_degree(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
 
     def incoming(df: DataFrame, name: str) -> DataFrame:
-        return df.filter(F.col("user_id").isNotNull()).groupBy("fragrance_id").agg(F.count("*").alias(name))
+        return _of_known(t, df).groupBy("fragrance_id").agg(F.count("*").alias(name))
 
     links = _similar_links(t)
     ends = links.select("link_id", F.explode(F.array_distinct(F.array("src", "dst"))).alias("fragrance_id"))
@@ -422,9 +429,9 @@ def product_degree(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 PRODUCT_DEGREE_SQL = """
-WITH p AS (SELECT fragrance_id, count(*) AS n FROM (SELECT DISTINCT * FROM purchases) WHERE user_id IS NOT NULL GROUP BY 1),
-r AS (SELECT fragrance_id, count(*) AS n FROM ratings WHERE user_id IS NOT NULL GROUP BY 1),
-w AS (SELECT fragrance_id, count(*) AS n FROM wishlists WHERE user_id IS NOT NULL GROUP BY 1),
+WITH p AS (SELECT fragrance_id, count(*) AS n FROM (SELECT DISTINCT * FROM purchases) WHERE user_id IN (SELECT user_id FROM users) GROUP BY 1),
+r AS (SELECT fragrance_id, count(*) AS n FROM ratings WHERE user_id IN (SELECT user_id FROM users) GROUP BY 1),
+w AS (SELECT fragrance_id, count(*) AS n FROM wishlists WHERE user_id IN (SELECT user_id FROM users) GROUP BY 1),
 l AS (SELECT * FROM graph_links WHERE kind = 'SIMILAR_TO' AND src_fragrance_id IN (SELECT fragrance_id FROM fragrances)
       AND dst_fragrance_id IN (SELECT fragrance_id FROM fragrances)),
 s AS (SELECT f.fragrance_id, count(*) AS n FROM fragrances f JOIN l ON l.src_fragrance_id = f.fragrance_id
@@ -439,7 +446,7 @@ FROM fragrances f LEFT JOIN p USING (fragrance_id) LEFT JOIN r USING (fragrance_
 def centrality_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Importance of each product from its mean score, rating count and incoming similarity."""
     t = Tables(spark, data_dir)
-    r = t.ratings.groupBy("fragrance_id").agg(F.avg("score").alias("_a"), F.count("*").alias("_r"))
+    r = _of_known(t, t.ratings).groupBy("fragrance_id").agg(F.avg("score").alias("_a"), F.count("*").alias("_r"))
     links = _similar_links(t)
     ins = links.groupBy(F.col("dst").alias("fragrance_id")).agg(F.count("*").alias("in_similar"))
     outs = links.groupBy(F.col("src").alias("fragrance_id")).agg(F.count("*").alias("out_similar"))
@@ -447,17 +454,17 @@ def centrality_score(spark: SparkSession, data_dir: str) -> DataFrame:
         outs, "fragrance_id", "left")
     a0, rr = F.coalesce("_a", F.lit(0.0)), F.coalesce("_r", F.lit(0))
     i, o = F.coalesce("in_similar", F.lit(0)).cast("bigint"), F.coalesce("out_similar", F.lit(0)).cast("bigint")
-    score = round_half_up(F.lit(0.4) * a0 + F.lit(0.3) * rr + F.lit(0.3) * i, 2)
+    score = round_half_up(F.lit(0.4) * a0 + F.lit(0.3) * rr + F.lit(0.3) * i, 3)
     return x.select("fragrance_id", score.alias("score"), i.alias("in_similar"), o.alias("out_similar"))
 
 
 CENTRALITY_SCORE_SQL = """
-WITH r AS (SELECT fragrance_id, avg(score) AS a, count(*) AS n FROM ratings GROUP BY 1),
+WITH r AS (SELECT fragrance_id, avg(score) AS a, count(*) AS n FROM ratings WHERE user_id IN (SELECT user_id FROM users) GROUP BY 1),
 l AS (SELECT * FROM graph_links WHERE kind = 'SIMILAR_TO' AND src_fragrance_id IN (SELECT fragrance_id FROM fragrances)
       AND dst_fragrance_id IN (SELECT fragrance_id FROM fragrances)),
 i AS (SELECT dst_fragrance_id AS fragrance_id, count(*) AS n FROM l GROUP BY 1),
 o AS (SELECT src_fragrance_id AS fragrance_id, count(*) AS n FROM l GROUP BY 1)
-SELECT f.fragrance_id, round(0.4 * coalesce(r.a, 0) + 0.3 * coalesce(r.n, 0) + 0.3 * coalesce(i.n, 0), 2)::DOUBLE AS score,
+SELECT f.fragrance_id, round(0.4 * coalesce(r.a, 0) + 0.3 * coalesce(r.n, 0) + 0.3 * coalesce(i.n, 0), 3)::DOUBLE AS score,
   coalesce(i.n, 0) AS in_similar, coalesce(o.n, 0) AS out_similar
 FROM fragrances f LEFT JOIN r USING (fragrance_id) LEFT JOIN i USING (fragrance_id) LEFT JOIN o USING (fragrance_id)
 """

@@ -14,7 +14,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sillage.functions.columns import DEFAULT_AS_OF, as_date, as_timestamp, quarter_text
+from sillage.functions.columns import DEFAULT_AS_OF, as_date, as_timestamp, ladder, quarter_text
 from sillage.plans import feed, geo, views
 from sillage.plans.feed import PURCHASE_COLUMNS
 from sillage.sources.tables import SCHEMAS, Tables
@@ -46,9 +46,9 @@ def apply_batch(spark: SparkSession, batch: DataFrame, store: str, batch_key: st
     """Apply one batch of purchases to the store under ``store``; the batch's audit entries.
 
     The store holds ``purchases`` (by quarter and batch), ``wishes_removed``
-    (a delete log of (user, product) pairs), ``audit`` and ``quarantine``
-    (by batch).  Accepted purchases are appended; pairs bought with wishlist
-    rows are logged as removed; INSERT, TRANSACTION_COMPLETE, AUTO_DELETE and
+    (the ids of deleted wishes), ``audit`` and ``quarantine`` (by batch).
+    Accepted purchases are appended; the wishes of their user for their
+    product are removed, later wishes are not; INSERT, TRANSACTION_COMPLETE, AUTO_DELETE and
     SUSPICIOUS_PATTERN entries are written; rejected rows go to quarantine.
     The batch counts as applied once its entry in ``applied`` is written
     (last); re-running an applied batch changes nothing, and re-running an
@@ -71,16 +71,15 @@ def apply_batch(spark: SparkSession, batch: DataFrame, store: str, batch_key: st
         history = (stored.filter(F.col("batch") != batch_key).join(pairs, ["user_id", "fragrance_id"], "left_semi")
                    .groupBy("user_id", "fragrance_id").agg(F.count("*").alias("n_before")))
     wishes = spark.read.schema(SCHEMAS["wishlists"]).parquet(f"{store}/wishlists")
-    removed = _read_or_none(spark, f"{store}/wishes_removed", "user_id bigint, fragrance_id bigint, batch string")
+    removed = _read_or_none(spark, f"{store}/wishes_removed", "wishlist_id bigint, batch string")
     if removed is not None:
-        wishes = wishes.join(removed.filter(F.col("batch") != batch_key).select("user_id", "fragrance_id"),
-                             ["user_id", "fragrance_id"], "left_anti")
+        wishes = wishes.join(removed.filter(F.col("batch") != batch_key), "wishlist_id", "left_anti")
     deletes = feed.wish_removal_entries(good, wishes)
     entries = (feed.insert_entries(good).unionByName(deletes)
                .unionByName(feed.repeat_entries(good, history, limit)))
     key = F.lit(batch_key)
     _overwrite_batch(feed.with_quarter(good).withColumn("batch", key), f"{store}/purchases", ["quarter", "batch"])
-    _overwrite_batch(deletes.select("user_id", "fragrance_id").withColumn("batch", key),
+    _overwrite_batch(wishes.join(pairs, ["user_id", "fragrance_id"], "left_semi").select("wishlist_id", key.alias("batch")),
                      f"{store}/wishes_removed", ["batch"])
     _overwrite_batch(entries.withColumn("batch", key), f"{store}/audit", ["batch"])
     _overwrite_batch(feed.rejected(flagged).withColumn("batch", key), f"{store}/quarantine", ["batch"])
@@ -105,6 +104,13 @@ def seed_store(spark: SparkSession, t: Tables, store: str, before: str) -> None:
     t.wishlists.write.mode("overwrite").parquet(f"{store}/wishlists")
 
 
+def remaining_wishes(spark: SparkSession, store: str) -> DataFrame:
+    """The wishlist of a store without the wishes that its batches removed."""
+    wishes = spark.read.schema(SCHEMAS["wishlists"]).parquet(f"{store}/wishlists")
+    removed = _read_or_none(spark, f"{store}/wishes_removed", "wishlist_id bigint, batch string")
+    return wishes if removed is None else wishes.join(removed, "wishlist_id", "left_anti")
+
+
 def apply_purchase_batch(spark: SparkSession, data_dir: str, batch_day: str = "2025-06-01", limit: int = 3,
                          as_of: str = DEFAULT_AS_OF, out_dir: str | None = None) -> DataFrame:
     """Apply the purchases loaded on ``batch_day`` to a store seeded with everything loaded before it."""
@@ -118,11 +124,16 @@ def apply_purchase_batch(spark: SparkSession, data_dir: str, batch_day: str = "2
 
 
 def audit_trail(spark: SparkSession, data_dir: str, limit: int = 3, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    """Audit entries of the whole de-duplicated feed applied as one batch, with details."""
+    """Audit entries of the whole de-duplicated feed applied as one batch, with the user's name and country and a priority."""
     t = Tables(spark, data_dir)
     good = feed.accepted(feed.with_failed_rules(t.purchases, t.users, t.fragrances, as_of))
-    return (feed.insert_entries(good).unionByName(feed.wish_removal_entries(good, t.wishlists))
-            .unionByName(feed.repeat_entries(good, None, limit)))
+    entries = (feed.insert_entries(good).unionByName(feed.wish_removal_entries(good, t.wishlists))
+               .unionByName(feed.repeat_entries(good, None, limit)))
+    action = F.col("action")
+    priority = ladder([(action == "SUSPICIOUS_PATTERN", "high"), (action == "AUTO_DELETE", "low"),
+                       (action == "TRANSACTION_COMPLETE", "info")], "normal")
+    return entries.join(t.users.select("user_id", "username", "country"), "user_id", "left").select(
+        *entries.columns, "username", "country", priority.alias("priority"))
 
 
 def streaming_daily_revenue(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -191,7 +202,8 @@ WITH p AS (SELECT DISTINCT * FROM purchases),
 a AS (SELECT * FROM p WHERE (user_id IS NULL OR user_id IN (SELECT user_id FROM users))
     AND fragrance_id IN (SELECT fragrance_id FROM fragrances)
     AND price_paid > 0 AND (bottle_size_ml IS NULL OR bottle_size_ml BETWEEN 1 AND 1000)
-    AND purchase_date <= DATE '2026-01-01')
+    AND purchase_date <= DATE '2026-01-01'),
+e AS (
 SELECT 'INSERT' AS action, purchase_id AS ref_id, user_id, fragrance_id,
   format('user {} bought fragrance {} for {}', coalesce(user_id::VARCHAR, 'NULL'), fragrance_id,
          coalesce(price_paid::VARCHAR, 'NULL')) AS details FROM a
@@ -203,7 +215,10 @@ UNION ALL SELECT 'AUTO_DELETE', min(purchase_id), user_id, fragrance_id,
 UNION ALL SELECT 'SUSPICIOUS_PATTERN', purchase_id, user_id, fragrance_id,
   format('user {} has now purchased fragrance {} {} times; review recommended', user_id, fragrance_id, c) FROM (
   SELECT a.*, row_number() OVER (PARTITION BY a.user_id, a.fragrance_id ORDER BY a.purchase_date, a.purchase_id) AS c
-  FROM a WHERE a.user_id IS NOT NULL) WHERE c > 3
+  FROM a WHERE a.user_id IS NOT NULL) WHERE c > 3)
+SELECT e.*, username, country, CASE action WHEN 'SUSPICIOUS_PATTERN' THEN 'high' WHEN 'AUTO_DELETE' THEN 'low'
+  WHEN 'TRANSACTION_COMPLETE' THEN 'info' ELSE 'normal' END AS priority
+FROM e LEFT JOIN users USING (user_id)
 """
 
 
@@ -225,14 +240,15 @@ def read_latest(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def merge_nodes(spark: SparkSession, current: DataFrame, batch: DataFrame, key: str, fields: list[str],
-                on_match: list[str], source: str, as_of: str, table_dir: str) -> DataFrame:
+                on_match: list[str], source: str | None, as_of: str, table_dir: str) -> DataFrame:
     """Merge a batch of node records into a node table and write the result as a new version.
 
     New keys take ``fields`` from the batch, created_at = ``as_of`` and the
     source; known keys keep their fields except ``on_match`` (taken from the
     batch), take the source and last_synced_at = ``as_of``; keys absent from
-    the batch are unchanged.  The batch is de-duplicated on the key and the
-    merge is a full outer join, so replaying a batch gives the same rows.
+    the batch are unchanged, and so are those that a run with this ``as_of``
+    created: running a batch again changes nothing.  Without a ``source`` the
+    table has no import_source.  The merge is a full outer join on the key.
     Versions are written to new folders, so ``current`` may be read from the
     table's own newest version.
     """
@@ -240,7 +256,8 @@ def merge_nodes(spark: SparkSession, current: DataFrame, batch: DataFrame, key:
     b = batch.dropDuplicates([key]).select(key, *[F.col(f).alias(f"_b_{f}") for f in fields],
                                            F.lit(True).alias("_in"))
     x = current.withColumn("_known", F.lit(True)).join(b, key, "full")
-    known, incoming = F.col("_known").isNotNull(), F.col("_in").isNotNull()
+    known = F.col("_known").isNotNull()
+    incoming = F.col("_in").isNotNull() & ~F.coalesce(known & (F.col("created_at") == ts), F.lit(False))
 
     def field(f: str) -> Column:
         keep = F.when(known & incoming, F.col(f"_b_{f}")) if f in on_match else None
@@ -250,7 +267,8 @@ def merge_nodes(spark: SparkSession, current: DataFrame, batch: DataFrame, key:
     merged = x.select(
         key, *[field(f) for f in fields],
         F.when(known, F.col("created_at")).otherwise(ts).alias("created_at"),
-        F.when(incoming, F.lit(source)).otherwise(F.col("import_source")).alias("import_source"),
+        *([] if source is None else
+          [F.when(incoming, F.lit(source)).otherwise(F.col("import_source")).alias("import_source")]),
         F.when(known & incoming, ts).otherwise(F.col("last_synced_at")).alias("last_synced_at"),
     )
     version = latest_version(spark, table_dir) + 1
@@ -264,6 +282,12 @@ def merge_user_nodes(spark: SparkSession, current: DataFrame, batch: DataFrame,
     return merge_nodes(spark, current, batch, "user_id", ["username", "country"], [], source, as_of, table_dir)
 
 
+def merge_product_nodes(spark: SparkSession, current: DataFrame, batch: DataFrame, as_of: str, table_dir: str) -> DataFrame:
+    """Merge incoming catalog records into the product node table; products already there only take the new price."""
+    fields = ["name", "brand", "concentration", "gender_target", "price_usd", "release_year"]
+    return merge_nodes(spark, current, batch, "fragrance_id", fields, ["price_usd"], None, as_of, table_dir)
+
+
 def upsert_purchase_edge_table(spark: SparkSession, purchases: DataFrame, users: DataFrame, fragrances: DataFrame,
                                table_dir: str, as_of: str) -> DataFrame:
     """Merge purchases into PURCHASED edges keyed by (user, product, date).

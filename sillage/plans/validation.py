@@ -101,14 +101,16 @@ def wear_session_rules() -> dict[str, Column]:
         "user_id_type": _int_in("user_id", 1, None),
         "fragrance_id_type": _int_in("fragrance_id", 1, None),
         "username_type": _string_where("username", lambda s: (F.length(s) >= 1) & (F.length(s) <= 100)),
-        "fragrance_name_type": _string_where("fragrance_name", lambda s: (F.length(s) >= 1) & (F.length(s) <= 100)),
+        "fragrance_name_type": _string_where("fragrance_name", lambda s: F.length(s) >= 1),
         "date_format": _string_where("date", lambda s: s.rlike(_DATE_TEXT)),
         "occasion_value": _one_of("occasion", OCCASIONS),
+        "mood_type": _string_where("mood", lambda s: s.isNotNull()),
         "weather_value": _one_of("weather", WEATHERS),
         "temperature_range": _int_in("temperature_celsius", -20, 55),
         "duration_range": _number_in("duration_hours", 0, 24),
         "compliments_range": _int_in("compliments_received", 0, 50),
         "notes_length": _string_where("notes", lambda s: F.length(s) <= 1000),
+        "extra_data_type": _present("extra_data") & ~F.coalesce(is_object(json_kind(_doc(), "$.extra_data")), F.lit(False)),
     })
     return rules
 

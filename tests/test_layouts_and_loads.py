@@ -4,8 +4,10 @@ Every writing job is run into a fresh temporary folder; replaying a job into
 the same folder must leave its tables as they were.
 """
 
+import datetime as dt
 import os
 import shutil
+from decimal import Decimal
 
 import pandas as pd
 import pyarrow.parquet as pq
@@ -177,9 +179,40 @@ def test_node_merge_replay_gives_the_same_nodes(spark, tmp_path):
     assert loading.latest_version(spark, table) == 2
     assert not compare(again, first)
     assert not compare(loading.read_latest(spark, table), first)
+    # and so does running it on the merged table
+    merged = loading.read_latest(spark, table)
+    assert not compare(loading.merge_user_nodes(spark, merged, users, "crm", "2026-01-01 00:00:00", table), first)
     assert len(first) == users.select("user_id").distinct().count()
 
 
+def test_known_products_only_take_the_new_price(spark, tmp_path):
+    fields = "fragrance_id bigint, name string, brand string, concentration string, gender_target string, price_usd decimal(10,2), release_year int"
+    current = spark.createDataFrame([(1, "old", "b", None, None, Decimal(5), 2000, None, None), (3, "gone", None, None, None, None, None, None, None)],
+                                    f"{fields}, created_at timestamp_ntz, last_synced_at timestamp_ntz")
+    batch = spark.createDataFrame([(1, "new", "c", "EDP", "Male", None, 2001), (2, " x ", None, None, None, Decimal(7), None)], fields)
+    table, day = str(tmp_path / "products"), dt.datetime(2026, 1, 1)
+    for _ in range(2):
+        merged = loading.merge_product_nodes(spark, current, batch, "2026-01-01 00:00:00", table)
+        assert {r.fragrance_id: (r.name, r.brand, r.price_usd, r.created_at, r.last_synced_at) for r in merged.collect()} == {
+            1: ("old", "b", None, None, day), 2: (" x ", None, Decimal(7), day, None), 3: ("gone", None, None, None, None)}
+        current = loading.read_latest(spark, table)
+
+
+def test_a_wish_added_again_is_not_removed_with_the_first(spark, tmp_path):
+    store, t = str(tmp_path / "store"), Tables(spark, ODD)
+    wish = "SELECT {} AS wishlist_id, 2L AS user_id, 1L AS fragrance_id, timestamp_ntz'2025-01-01' AS added_at, 1 AS priority"
+    spark.sql(wish.format("1L")).write.parquet(f"{store}/wishlists")
+    for i in (1, 2):
+        # one made-up purchase of the wished product in each batch
+        batch = t.purchases.limit(1).withColumns({
+            "purchase_id": F.lit(900000 + i), "user_id": F.lit(2), "fragrance_id": F.lit(1), "price_paid": F.lit(9).cast("decimal(10,2)"),
+            "purchase_date": F.lit("2025-06-01").cast("date"), "bottle_size_ml": F.lit(50)})
+        entries = loading.apply_batch(spark, batch, store, f"batch {i}", t.users, t.fragrances)
+        assert entries.filter("action = 'AUTO_DELETE'").count() == 1
+        assert loading.remaining_wishes(spark, store).isEmpty()
+        spark.sql(wish.format("2L")).write.mode("append").parquet(f"{store}/wishlists")
+
+
 def test_user_buckets_need_no_shuffle_for_per_user_work(spark, tmp_path):
     name = storage.write_user_buckets(Tables(spark, ODD).purchases, 4, str(tmp_path / "b"))
     per_user = spark.table(name).groupBy("user_id").agg(F.sum("price_paid"))

@@ -6,13 +6,15 @@ that do not come from the code under test.
 """
 
 import datetime as dt
+import json
 from decimal import Decimal
+from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from sillage.plans import baskets, customers, graph, patterns, reports
+from sillage.plans import baskets, customers, documents, graph, patterns, reports
 
 AS_OF = "2025-06-01"
 T0 = dt.datetime(2025, 6, 1)
@@ -108,6 +110,40 @@ def test_buyers_of_one_product_are_two_steps_apart(spark, seed):
     assert len(rows) == 1 and rows[0].hops == 2
 
 
+@pytest.fixture(scope="module")
+def with_strangers(seed, tmp_path_factory):
+    """The same shop, where an unknown user 9 bought, rated and wished products too."""
+    d = tmp_path_factory.mktemp("strangers")
+    for file in Path(seed).iterdir():
+        table = pq.read_table(file)
+        if file.name in ("purchases.parquet", "ratings.parquet", "wishlists.parquet"):
+            rows = table.to_pylist()
+            table = pa.Table.from_pylist(rows + [r | {table.column_names[0]: 100 + i, "user_id": 9} for i, r in enumerate(rows)],
+                                         schema=table.schema)
+        pq.write_table(table, d / file.name)
+    return str(d)
+
+
+def test_facts_of_unknown_users_do_not_count(spark, with_strangers):
+    pairs = {(r.product_a, r.product_b): (r.n_paths, r.buyers) for r in graph.bought_together(spark, with_strangers).collect()}
+    assert pairs == {(1, 3): (2, [1, 2]), (2, 4): (1, [3])}
+    degree = {r.fragrance_id: (r.purchases, r.ratings, r.wishes, r.total) for r in graph.product_degree(spark, with_strangers).collect()}
+    assert degree == {1: (2, 1, 1, 4), 2: (1, 0, 1, 2), 3: (2, 1, 0, 3), 4: (1, 0, 0, 1)}
+    scores = {r.fragrance_id: r.score for r in graph.centrality_score(spark, with_strangers).collect()}
+    assert scores == pytest.approx({1: 3.9, 2: 0.0, 3: 2.7, 4: 0.0})
+
+
+def test_means_of_very_large_and_very_fine_values(spark, tmp_path):
+    # sessions made up for this test
+    bodies = [{"user_id": 1, "fragrance_id": f, "date": "2025-01-01", "weather": "Hot", "duration_hours": h}
+              for f, h in ((1, 1e10), (1, 2), (2, 0.0004), (2, 0.0296), (3, 1e300))]
+    _write(tmp_path, "wear_sessions", pa.schema([("doc_id", pa.int64()), ("received_at", pa.timestamp("us")), ("body", pa.string())]),
+           [(i, T0, json.dumps(b | {"compliments_received": 0})) for i, b in enumerate(bodies)])
+    got = {r.fragrance_id: r.score for r in documents.weather_performance(spark, str(tmp_path)).collect()}
+    assert got == pytest.approx({1: 0.3 * 5000000001 + 0.4, 2: 0.4, 3: 3e299})
+    assert documents.session_time_series(spark, str(tmp_path)).first().avg_duration == pytest.approx(2e299)
+
+
 def test_brand_pairs_have_a_row_per_buyer(spark, seed):
     rows = patterns.brands_together(spark, seed).collect()
     assert {tuple(r) for r in rows} == {("brand 1", "brand 2", 1, 1), ("brand 1", "brand 2", 2, 1), ("brand 1", "brand 3", 3, 1)}

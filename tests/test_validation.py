@@ -52,7 +52,7 @@ def wear_violations(body):
         ("user_id", lambda v: _is_int(v) and v >= 1),
         ("fragrance_id", lambda v: _is_int(v) and v >= 1),
         ("username", lambda v: _str_ok(v, lambda s: 1 <= len(s) <= 100)),
-        ("fragrance_name", lambda v: _str_ok(v, lambda s: 1 <= len(s) <= 100)),
+        ("fragrance_name", lambda v: _str_ok(v, lambda s: len(s) >= 1)),
         ("date", lambda v: _str_ok(v, lambda s: DATE.match(s) is not None)),
         ("occasion", lambda v: v in V.OCCASIONS),
         ("weather", lambda v: v in V.WEATHERS),
@@ -60,6 +60,8 @@ def wear_violations(body):
         ("duration_hours", lambda v: _is_num(v) and 0 <= v <= 24),
         ("compliments_received", lambda v: _is_int(v) and 0 <= v <= 50),
         ("notes", lambda v: _str_ok(v, lambda s: len(s) <= 1000)),
+        ("mood", lambda v: isinstance(v, str)),
+        ("extra_data", lambda v: isinstance(v, dict)),
     ]
     req = ["user_id", "username", "fragrance_id", "fragrance_name", "date", "occasion"]
     return _count(body, req, checks)
@@ -140,11 +142,13 @@ def test_hand_made_wear_sessions(spark):
         (3, '[1, 2]'),
         (4, 'not json'),
         (5, '{}'),
+        (6, '{"user_id": 1, "username": "a", "fragrance_id": 2, "fragrance_name": "%s", "date": "2024-01-02",'
+            ' "occasion": "Gym", "mood": 7, "extra_data": "{}"}' % ("long " * 40)),
     ]
     raw = spark.createDataFrame(docs, "doc_id bigint, body string")
     got = {r.doc_id: r.n_violations for r in V.tag_result(V.broken_rules(raw, V.wear_session_rules())).collect()}
     assert got == {i: wear_violations(b) for i, b in docs}
-    assert got[1] == 0 and got[5] == 6
+    assert (got[1], got[5], got[6]) == (0, 6, 2)
 
 
 def test_error_mode_quarantines_failures(spark, tmp_path):
