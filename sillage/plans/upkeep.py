@@ -14,7 +14,7 @@ from sillage.sources.workspace import new_folder, read_or_empty
 
 # ---------------------------------------------------------------- ratings
 
-#: Pairs of user and product are dealt to so many partitions; a load rewrites those that it touches.
+#: Pairs of user and product are dealt to so many partitions.  One task works out each, so take more for large tables.
 RATING_BUCKETS = 16
 _PAIR = "user_id bigint, fragrance_id bigint"
 CURRENT_RATINGS = f"{_PAIR}, rating_id bigint, score int, review_text string, rated_at timestamp_ntz, n_ratings bigint, n_changes bigint"
@@ -32,7 +32,8 @@ def ratings_with_failed_rules(ratings: DataFrame, users: DataFrame, fragrances:
         *ratings.columns, failed.alias("failed_rules"))
 
 
-def load_ratings(spark: SparkSession, portion: DataFrame, users: DataFrame, fragrances: DataFrame, store: str) -> DataFrame:
+def load_ratings(spark: SparkSession, portion: DataFrame, users: DataFrame, fragrances: DataFrame, store: str,
+                 buckets: int = RATING_BUCKETS) -> DataFrame:
     """Add a portion of the rating feed to the tables under ``store``; the current ratings after it.
 
     ``versions`` keeps every accepted rating, ``quarantine`` every rejected one
@@ -40,21 +41,22 @@ def load_ratings(spark: SparkSession, portion: DataFrame, users: DataFrame, frag
     product) and ``history`` (the changes of score) are worked out anew from
     the versions for the partitions that the portion touches.  So portions may
     come late, in any order or twice, and a load that stopped halfway is
-    finished by running it again.
+    finished by running it again.  A store keeps its number of ``buckets``.
     """
-    bucket = F.pmod(F.xxhash64("user_id", "fragrance_id"), F.lit(RATING_BUCKETS)).cast("int")
+    bucket = F.pmod(F.xxhash64("user_id", "fragrance_id"), F.lit(buckets)).cast("int")
     flagged = ratings_with_failed_rules(portion.dropDuplicates(["rating_id"]), users, fragrances).withColumn("bucket", bucket)
     good, bad = flagged.filter(F.size("failed_rules") == 0).drop("failed_rules"), flagged.filter(F.size("failed_rules") > 0)
     schemas = {"versions": f"{SCHEMAS['ratings']}, bucket int",
                "quarantine": f"{SCHEMAS['ratings']}, failed_rules array<string>, bucket int"}
     for name, rows in (("quarantine", bad), ("versions", good)):
         known = read_or_empty(spark, f"{store}/{name}", schemas[name]).join(
-            F.broadcast(rows.select("bucket").distinct()), "bucket", "left_semi")  # at most RATING_BUCKETS rows
-        rows.join(known.select("rating_id"), "rating_id", "left_anti").write.mode("append").partitionBy("bucket").parquet(
-            f"{store}/{name}")
+            F.broadcast(rows.select("bucket").distinct()), "bucket", "left_semi")  # at most a row per bucket
+        rows.join(known.select("rating_id"), "rating_id", "left_anti").repartition("bucket").write.mode("append").partitionBy(
+            "bucket").parquet(f"{store}/{name}")
 
+    # dealt by bucket once, so that neither the chains nor the tables need another shuffle
     versions = read_or_empty(spark, f"{store}/versions", schemas["versions"]).join(
-        F.broadcast(good.select("bucket").distinct()), "bucket", "left_semi")
+        F.broadcast(good.select("bucket").distinct()), "bucket", "left_semi").repartition("bucket")
     pair = ["bucket", "user_id", "fragrance_id"]
     in_order = Window.partitionBy(*pair).orderBy("rated_at", "rating_id")
     chained = versions.withColumn("old_score", F.lag("score").over(in_order))
