@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sillage.llm.stored import stored
-from sillage.llm.tables import corpus_table
+from sillage.llm.tables import corpus_table, whole_row
 from sillage.llm.text_columns import alnum_words, shingles
 from sillage.operators.joins import join_small
 
@@ -97,4 +97,4 @@ def documents_with_benchmark_items(spark: SparkSession, data_dir: str) -> DataFr
 def without_benchmark_items(docs: DataFrame, items: DataFrame) -> DataFrame:
     """The documents in which no benchmark item was found."""
     hits = benchmark_hits(docs, items).select("key").distinct()
-    return docs.withColumn("key", F.xxhash64("doc_id", "text")).join(hits, "key", "left_anti").select(*docs.columns)
+    return docs.select(whole_row(docs), F.xxhash64("doc_id", "text").alias("key")).join(hits, "key", "left_anti").select("document.*")

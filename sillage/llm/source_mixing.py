@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sillage.llm.stored import stored
-from sillage.llm.tables import corpus_table
+from sillage.llm.tables import corpus_table, free_name, whole_row
 
 BLOCKS = 1024
 MAX_REPEATS = 3
@@ -121,9 +121,13 @@ def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mixed(docs: DataFrame) -> DataFrame:
-    """The mix itself: each document once per copy taken, with its shard, in random order within the shard."""
+    """The mix itself: each document once per copy taken, with its shard, in random order within the shard.
+
+    The shard is in the column ``shard``, or ``shard_`` if the documents have a column of that name.
+    """
     plan = mixing_plan(docs).filter("size(shards) > 0").select("doc_id", "place", "shards").distinct()
-    keyed = docs.withColumn("place", F.xxhash64(F.lit(11), "doc_id", "text"))
-    copies = keyed.join(plan.drop("doc_id"), "place").select(*docs.columns, "place", F.posexplode("shards").alias("copy", "shard"))
+    keyed = docs.select(whole_row(docs), F.xxhash64(F.lit(11), "doc_id", "text").alias("place"))
+    copies = keyed.join(plan.drop("doc_id"), "place").select("document", "place", F.posexplode("shards").alias("copy", "shard"))
     order = F.xxhash64("place", "copy")
-    return copies.repartition("shard", F.pmod(order, F.lit(16))).sortWithinPartitions("shard", order).drop("place")
+    return copies.repartition("shard", F.pmod(order, F.lit(16))).sortWithinPartitions("shard", order).select(
+        "document.*", F.col("shard").alias(free_name(docs, "shard")))
