@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from sillage.functions.columns import ladder, round_half_up
 from sillage.operators.pairs import group_pairs
+from sillage.operators.joins import join_small
 from sillage.sources.tables import Tables
 
 
@@ -293,9 +294,9 @@ def same_brand_cross_sell(spark: SparkSession, data_dir: str, user_id: int | Non
     """Unbought products of brands the user already bought: (user, owned product, candidate)."""
     t = Tables(spark, data_dir)
     made = t.fragrances.select("fragrance_id", "brand_id").join(t.brands.select("brand_id"), "brand_id", "left_semi")
-    owned = purchase_edges(t, user_id).select("user_id", "fragrance_id").distinct().join(made,
-                                                                                                     "fragrance_id")
-    cand = owned.join(made.select("brand_id", F.col("fragrance_id").alias("candidate_id")), "brand_id").filter(
+    owned = purchase_edges(t, user_id).select("user_id", "fragrance_id").distinct().join(made, "fragrance_id")
+    # the owners of a popular brand's products stay in their own tasks
+    cand = join_small(owned, made.select("brand_id", F.col("fragrance_id").alias("candidate_id")), ["brand_id"]).filter(
         F.col("candidate_id") != F.col("fragrance_id"))
     bought = t.purchase_feed.select("user_id", F.col("fragrance_id").alias("candidate_id"))
     return cand.join(bought, ["user_id", "candidate_id"], "left_anti").select(
