@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from sillage.functions.columns import round_half_up
 from sillage.operators.joins import join_small
 from sillage.operators.pairs import group_pairs
+from sillage.operators.reach import members_reached
 from sillage.sources.tables import Tables
 from sillage.sources.workspace import ensure_checkpoint_dir, new_folder, read_or_empty
 
@@ -385,13 +386,23 @@ FROM p x JOIN p y ON x.user_id = y.user_id AND x.fragrance_id < y.fragrance_id G
 
 
 def influencers(spark: SparkSession, data_dir: str, min_score: int = 8) -> DataFrame:
-    """Users whose highly rated products other users wish for."""
+    """Users whose highly rated products other users wish for.
+
+    The wishers of a user's products are counted by combining the products'
+    wishers, not by pairing every fan of a best-seller with every wisher.
+    """
     t = Tables(spark, data_dir)
-    loved = t.ratings.filter(F.col("score") >= min_score).select("user_id", "fragrance_id").distinct()
-    wishers = t.wishlists.select(F.col("user_id").alias("wisher"), "fragrance_id").distinct()
-    x = loved.join(wishers, "fragrance_id").filter(F.col("wisher") != F.col("user_id"))
-    return x.groupBy("user_id").agg(F.count_distinct("wisher").alias("n_influenced"),
-                                    F.array_sort(F.collect_set("fragrance_id")).alias("products"))
+    loved = t.ratings.filter(F.col("score") >= min_score).select("user_id", "fragrance_id").dropna().distinct()
+    wishes = t.wishlists.select("user_id", "fragrance_id").dropna().distinct()
+    wishers = wishes.groupBy("fragrance_id").agg(F.count("*").alias("wishers"))
+    own = F.coalesce("own", F.lit(0))
+    wished = join_small(loved, wishers, ["fragrance_id"]).join(
+        wishes.withColumn("own", F.lit(1)), ["user_id", "fragrance_id"], "left").filter(F.col("wishers") > own)
+    products = wished.groupBy("user_id").agg(F.array_sort(F.collect_set("fragrance_id")).alias("products"),
+                                             F.max(own).alias("own"))
+    reached = members_reached(wished, wishes.withColumnRenamed("user_id", "wisher"), "user_id", "fragrance_id", "wisher")
+    return products.join(reached, "user_id").select(
+        "user_id", (F.col("n_members") - F.col("own")).alias("n_influenced"), "products")
 
 
 INFLUENCERS_SQL = """
@@ -558,38 +569,50 @@ def _default_pair(t: Tables, label: str) -> tuple[int | None, int | None]:
     return row[0], row[1]
 
 
-def _bfs_levels(spark: SparkSession, adj: DataFrame, start: Column, stop: tuple[str, int],
-                max_hops: int | None) -> tuple[list[DataFrame], int | None]:
-    """Distance layers from ``start`` until ``stop`` is reached or nothing is new.
+def _one_node(spark: SparkSession, node: tuple[str, int]) -> DataFrame:
+    label, node_id = node
+    return spark.range(1).select(F.lit(label).alias("label"), F.lit(node_id).cast("bigint").alias("id"))
+
 
-    Each level is one join of the frontier with the adjacency table and an
-    anti-join with everything visited; levels are checkpointed so the plan
-    does not grow with the depth.  Returns the layers and the distance of
-    ``stop`` (None when unreachable).
+def search_levels(adj: DataFrame, source: tuple[str, int], target: tuple[str, int],
+                  max_hops: int | None = None) -> tuple[list[DataFrame], list[DataFrame]] | None:
+    """Nodes by distance from ``source`` and from ``target``, until the two searches meet.
+
+    Each step extends the side whose last level has fewer edges, so a hub on
+    one side is only entered when the other side has grown as large.  The last
+    levels of both lists share the nodes in the middle of all shortest paths.
+    A level is a join of the one before with the edges; a neighbour of one
+    level can only be in that level, the one before or the next, so no list of
+    all visited nodes is kept.  None if no path of up to ``max_hops`` exists.
     """
+    spark = adj.sparkSession
     ensure_checkpoint_dir(spark)
-    frontier = spark.range(1).select(start.getField("label").alias("label"), start.getField("id").alias("id"))
-    layers = [frontier.checkpoint(eager=True)]
-    visited = layers[0]
-    depth = 0
-    while max_hops is None or depth < max_hops:
-        hit = layers[-1].filter((F.col("label") == stop[0]) & (F.col("id") == stop[1])).limit(1).count()
-        if hit:
-            return layers, depth
-        nxt = layers[-1].withColumnRenamed("label", "from_label").withColumnRenamed("id", "from_id").join(
-            adj, ["from_label", "from_id"]).select(F.col("to_label").alias("label"), F.col("to_id").alias("id"))
-        nxt = nxt.distinct().join(visited, ["label", "id"], "left_anti").checkpoint(eager=True)
-        if nxt.isEmpty():
-            return layers, None
-        layers.append(nxt)
-        visited = visited.unionByName(nxt).checkpoint(eager=True)
-        depth += 1
-    hit = layers[-1].filter((F.col("label") == stop[0]) & (F.col("id") == stop[1])).limit(1).count()
-    return layers, (depth if hit else None)
-
-
-def _path_steps(spark: SparkSession, data_dir: str, source: tuple[str, int | None],
-                target: tuple[str, int | None], max_hops: int | None):
+    node = ["label", "id"]
+    sides = [[_one_node(spark, end).checkpoint()] for end in (source, target)]
+
+    def edges_of(level: DataFrame) -> DataFrame:
+        return adj.join(level.toDF("from_label", "from_id"), ["from_label", "from_id"], "left_semi")
+
+    ahead = [edges_of(side[0]).count() for side in sides]
+    while sides[0][-1].join(sides[1][-1], node, "left_semi").isEmpty():
+        if max_hops is not None and len(sides[0]) + len(sides[1]) - 2 >= max_hops:
+            return None
+        k = 0 if ahead[0] <= ahead[1] else 1
+        side = sides[k]
+        level = edges_of(side[-1]).select(F.col("to_label").alias("label"), F.col("to_id").alias("id")).distinct()
+        for known in side[-2:]:
+            level = level.join(known, node, "left_anti")
+        level = level.checkpoint()
+        if level.isEmpty():
+            return None
+        side.append(level)
+        ahead[k] = edges_of(level).count()
+    return sides[0], sides[1]
+
+
+def _path_steps(spark: SparkSession, data_dir: str, source: tuple[str, int | None], target: tuple[str, int | None],
+                max_hops: int | None) -> tuple[tuple[str, int], list[DataFrame] | None]:
+    """The source, and for each hop the edges on some shortest path (None: not connected)."""
     t = Tables(spark, data_dir)
     s_label, s_id = source
     d_label, d_id = target
@@ -598,23 +621,25 @@ def _path_steps(spark: SparkSession, data_dir: str, source: tuple[str, int | Non
         d_id = _default_pair(t, d_label)[1] if d_id is None else d_id
     ensure_checkpoint_dir(spark)
     adj = _undirected(graph_edges(t)).checkpoint(eager=True)
-    start = F.struct(F.lit(s_label).alias("label"), F.lit(s_id).cast("bigint").alias("id"))
-    layers, dist = _bfs_levels(spark, adj, start, (d_label, d_id), max_hops)
-    return t, adj, layers, dist, (s_label, s_id), (d_label, d_id)
+    levels = search_levels(adj, (s_label, s_id), (d_label, d_id), max_hops)
+    return (s_label, s_id), levels and _path_edges(adj, *levels)
+
+
+def _path_edges(adj: DataFrame, from_source: list[DataFrame], from_target: list[DataFrame]) -> list[DataFrame]:
+    """For each hop the edges on some shortest path, walking from the middle back to the source and on to the target."""
+    middle = from_source[-1].join(from_target[-1], ["label", "id"], "left_semi").checkpoint()
 
+    def walk(levels: list[DataFrame], near: str, far: str) -> list[DataFrame]:
+        """Edges from the middle (``near``) to ever lower levels (``far``)."""
+        here, steps = middle, []
+        for level in reversed(levels[:-1]):
+            near_cols, far_cols = [f"{near}_label", f"{near}_id"], [f"{far}_label", f"{far}_id"]
+            steps.append(adj.join(level.toDF(*far_cols), far_cols, "left_semi").join(
+                here.toDF(*near_cols), near_cols, "left_semi").checkpoint())
+            here = steps[-1].select(*far_cols).distinct()
+        return steps
 
-def _dag_edges(adj: DataFrame, layers: list[DataFrame], target: tuple[str, int], dist: int) -> list[DataFrame]:
-    """Edges of level i that lie on some shortest path to ``target``, walking back from it."""
-    on_path = layers[0].sparkSession.createDataFrame([target], "label string, id bigint")
-    steps: list[DataFrame] = []
-    for level in range(dist, 0, -1):
-        prev = layers[level - 1].select(F.col("label").alias("from_label"), F.col("id").alias("from_id"))
-        step = adj.join(prev, ["from_label", "from_id"], "left_semi").join(
-            on_path.select(F.col("label").alias("to_label"), F.col("id").alias("to_id")), ["to_label", "to_id"],
-            "left_semi").checkpoint(eager=True)
-        steps.append(step)
-        on_path = step.select(F.col("from_label").alias("label"), F.col("from_id").alias("id")).distinct()
-    return list(reversed(steps))
+    return walk(from_source, "to", "from")[::-1] + walk(from_target, "from", "to")
 
 
 _PATH_SCHEMA = ("path_id bigint, hops int, node_labels array<string>, node_ids array<bigint>, "
@@ -645,15 +670,14 @@ def shortest_path(spark: SparkSession, data_dir: str, source: tuple[str, int | N
     """One shortest path between two nodes over all edge types, ignoring direction.
 
     Nodes are (label, id).  By default the lowest and the highest product id
-    that was ever bought.  The search is a level-by-level breadth-first join;
-    the path is then walked back through the levels, taking at each level the
-    smallest (edge type, edge id) that leads toward the target.  No row when
-    the two nodes are not connected.
+    that was ever bought.  The search goes level by level from both ends until
+    they meet; the path then takes at each step the smallest (edge type, edge
+    id) that leads toward the target.  No row when the two nodes are not
+    connected.
     """
-    _, adj, layers, dist, src, dst = _path_steps(spark, data_dir, source, target, max_hops)
-    if dist is None:
+    src, steps = _path_steps(spark, data_dir, source, target, max_hops)
+    if steps is None:
         return spark.createDataFrame([], _PATH_SCHEMA)
-    steps = _dag_edges(adj, layers, dst, dist)
     # keep one edge per step: walking forward, the smallest edge that continues a shortest path
     chosen = []
     here = spark.createDataFrame([src], "from_label string, from_id bigint")
@@ -663,7 +687,7 @@ def shortest_path(spark: SparkSession, data_dir: str, source: tuple[str, int | N
         chosen.append(pick)
         here = pick.select(F.col("to_label").alias("from_label"), F.col("to_id").alias("from_id"))
     out = _paths(spark, chosen, src)
-    return out.select(F.lit(1).cast("bigint").alias("path_id"), F.lit(dist).cast("int").alias("hops"),
+    return out.select(F.lit(1).cast("bigint").alias("path_id"), F.lit(len(steps)).cast("int").alias("hops"),
                       "node_labels", "node_ids", "edge_types", "edge_ids")
 
 
@@ -671,16 +695,16 @@ def all_shortest_paths(spark: SparkSession, data_dir: str, source: tuple[str, in
                        target: tuple[str, int | None] = ("User", None), max_hops: int | None = None) -> DataFrame:
     """Every shortest path between two nodes; parallel edges give separate paths.
 
-    After the breadth-first levels, only edges that lie on some shortest path
-    are kept (walking back from the target), so every partial path that is
-    extended ends at the target: the work is proportional to the answer.
+    After the search from both ends, only edges that lie on some shortest path
+    are kept (walking out from where the searches met), so every partial path
+    that is extended ends at the target: the work is proportional to the answer.
     By default the lowest and the highest id of a user who bought something.
     """
-    _, adj, layers, dist, src, dst = _path_steps(spark, data_dir, source, target, max_hops)
-    if dist is None:
+    src, steps = _path_steps(spark, data_dir, source, target, max_hops)
+    if steps is None:
         return spark.createDataFrame([], _PATH_SCHEMA)
-    paths = _paths(spark, _dag_edges(adj, layers, dst, dist), src)
-    return paths.select(F.xxhash64("edge_types", "edge_ids").alias("path_id"), F.lit(dist).cast("int").alias("hops"),
+    paths = _paths(spark, steps, src)
+    return paths.select(F.xxhash64("edge_types", "edge_ids").alias("path_id"), F.lit(len(steps)).cast("int").alias("hops"),
                         "node_labels", "node_ids", "edge_types", "edge_ids")
 
 

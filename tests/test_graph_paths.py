@@ -78,3 +78,17 @@ def test_all_shortest_paths_counts_parallel_edges(spark, folder):
 def test_unreachable_gives_no_row(spark):
     rows = graph.shortest_path(spark, data_dir("odd"), ("Brand", -1), ("Fragrance", -2), max_hops=3).collect()
     assert rows == []
+
+
+def test_search_from_both_ends_stays_out_of_a_hub(spark):
+    # made-up graph: a chain from node 1 to node 6, whose first node also belongs to a hub with 500 others
+    pairs = [(i, i + 1) for i in range(1, 6)] + [(1, 100)] + [(100, i) for i in range(101, 601)]
+    rows = [("N", a, "N", b, "E", k) for k, ends in enumerate(pairs) for a, b in (ends, ends[::-1])]
+    adj = spark.createDataFrame(rows, "from_label string, from_id bigint, to_label string, to_id bigint, edge_type string, edge_id bigint")
+    near, far = graph.search_levels(adj, ("N", 1), ("N", 6))
+    assert len(near) + len(far) - 2 == 5
+    assert sum(level.count() for level in near + far) < 20
+    assert graph.search_levels(adj, ("N", 1), ("N", 6), max_hops=4) is None
+    assert graph.search_levels(adj, ("N", 1), ("N", 7)) is None
+    same, _ = graph.search_levels(adj, ("N", 3), ("N", 3))
+    assert len(same) == 1

@@ -6,9 +6,11 @@ from pyspark.sql import functions as F
 
 from paths import data_dir
 from oracle import compare
+from sillage.operators.grid import grid_join
 from sillage.operators.joins import join_small
 from sillage.operators.pairs import group_pairs
 from sillage.operators.quintiles import global_ntile
+from sillage.operators.reach import members_reached
 from sillage.sources.tables import Tables
 
 
@@ -38,6 +40,30 @@ def test_salted_join_equals_broadcast_join(spark):
         assert not compare(salted.select(*cols), broadcast.toPandas()), how
 
 
+def test_keys_split_on_both_sides_equal_a_plain_join(spark):
+    t = Tables(spark, data_dir("odd"))
+    raters = t.ratings.select("fragrance_id", "rating_id", "score")
+    wishers = t.wishlists.select("fragrance_id", "wishlist_id")
+    plain = raters.join(wishers, "fragrance_id").toPandas()
+    n_pairs = len(plain)
+    assert n_pairs
+    for pairs in (n_pairs // 40 + 1, 1_000_000):
+        assert not compare(grid_join(raters, wishers, ["fragrance_id"], pairs).select(*plain.columns), plain), pairs
+    assert grid_join(raters.limit(0), wishers, ["fragrance_id"]).isEmpty()
+
+
+def test_members_reached_equal_a_distinct_count(spark):
+    # made-up memberships: ids on both sides of a bucket's border, repeated rows, nulls and a negative id
+    members = [(g, m) for g in range(6) for m in range(32_760 - g, 32_790, g + 1)] * 2 + [(1, -7), (2, None), (None, 3)]
+    holders = [(h, g) for h in range(8) for g in range(7) if (h * 5 + g) % 3] + [(None, 1), (9, None), (10, 6)]
+    holders = spark.createDataFrame(holders, "h bigint, g bigint")
+    members = spark.createDataFrame(members, "g bigint, m bigint")
+    plain = holders.dropna().join(members.dropna(), "g").groupBy("h").agg(F.count_distinct("m").alias("n_members")).toPandas()
+    for dense_from in (1, 8, 1_000):
+        got = members_reached(holders, members, "h", "g", "m", dense_from, pairs_per_task=10_000)
+        assert not compare(got, plain), dense_from
+
+
 def test_quintiles_on_small_and_tied_inputs(spark):
     # made-up metric values for the test: ties, a NULL and sizes that do not divide by five
     for n in (1, 4, 7, 23):
