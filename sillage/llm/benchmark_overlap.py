@@ -5,8 +5,10 @@
    of the larger.  At 0.75 or more, at least that share of the item's shingles
    must occur in the text, so all other pairs of text and item are dropped
    after counting; no similar pair is lost.
-2. For the pairs left, windows as long as the item are laid over the text
-   wherever one of its shingles occurs, and compared in full.
+2. For the pairs left, windows as long as the item are laid over the text and
+   compared in full.  A window can slide to the next shingle of the item
+   without losing one, so those that start at such a shingle, and hold enough
+   of them, include a best one even where parts of the item changed places.
 3. The 64-bit SimHash of the words says how far a window found is from the item
    word by word; it drops nothing.
 
@@ -73,9 +75,12 @@ def benchmark_hits(docs: DataFrame, items: DataFrame) -> DataFrame:
     found = join_small(texts.select("key", F.posexplode_outer(shingles("words", SHINGLE_WORDS)).alias("at", "shingle")), known,
                        ["shingle"])
     pairs = found.groupBy("key", "item", "n").agg(
-        F.collect_set("place").alias("places"),
-        F.collect_set(F.greatest(F.col("at") - F.col("place"), F.lit(0))).alias("starts")).filter(
-            F.size("places") >= MIN_SIMILARITY * F.col("n")).select("key", "item", "starts")
+        F.collect_set("place").alias("places"), F.sort_array(F.collect_set("at")).alias("ats"),
+        F.collect_set(F.greatest(F.col("at") - F.col("place"), F.lit(0))).alias("aligned")).filter(
+            F.size("places") >= MIN_SIMILARITY * F.col("n"))
+    enough = F.ceil(MIN_SIMILARITY * F.col("n")).cast("int")
+    full = F.filter("ats", lambda at, i: F.get("ats", i + enough - 1) < at + F.col("n"))
+    pairs = pairs.select("key", "item", F.array_union("aligned", full).alias("starts"))
     windows = join_small(texts.join(stored(pairs, "benchmark"), "key"), items, ["item"]).select(
         "doc_id", "key", "item_id", "item_blocks", "item_shingles", F.explode_outer(F.transform("starts", lambda start: F.struct(
             start.alias("start"), F.slice("words", start + 1, F.col("item_words")).alias("words")))).alias("w")).select(

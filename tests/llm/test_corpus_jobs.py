@@ -81,7 +81,27 @@ def test_later_lines_go(spark):
     own = [" ".join(prose(s, 30)) for s in (4, 5, 6)]
     texts = [f"{own[0]}\n{' '.join(line)}", f"{' '.join(near)}\n{own[1]}", f"{own[2]}\nThe end\nThe end", None, ""]
     got = {r.doc_id: r.text for r in without_repeated_lines(docs(spark, texts)).collect()}
-    assert got == {0: texts[0], 1: own[1], 2: texts[2], 3: None, 4: ""}
+    assert got == {0: texts[0], 1: own[1], 2: f"{own[2]}\nThe end", 3: None, 4: ""}
+
+
+def test_lines_go_only_for_an_earlier_match(spark, odd):
+    # made-up lines: edited copies of two passages, some too far apart to match, with repeats and short lines between
+    lines = []
+    for i in range(90):
+        words = prose(40 + i % 2, 50)
+        for at in random.Random(i).sample(range(50), i % 4):
+            words[at] = f"changed{i}"
+        lines.append(words if i % 9 else prose(i % 27, 3 + i % 5))
+    expected = {}
+    for i, words in enumerate(lines):
+        if any(words == other or min(len(words), len(other)) > 4 and similar(words, other) for other in lines[:i]):
+            expected.setdefault(i // 6, []).append(i % 6)
+    assert 20 < sum(map(len, expected.values())) < 80
+    texts = ["\n".join(" ".join(w) for w in lines[i:i + 6]) for i in range(0, 90, 6)]
+    got = {r.doc_id: r.removed for r in without_repeated_lines(docs(spark, texts)).collect() if r.removed}
+    assert got == expected
+    assert without_repeated_lines(odd).count() == odd.count()
+    assert without_repeated_lines(odd.limit(0)).isEmpty()
 
 
 def test_benchmark_items_are_found_whatever_their_case(spark, odd):
@@ -121,6 +141,14 @@ def test_benchmark_items_with_another_end_are_found(spark):
     assert {r.doc_id: r.similarity for r in got} == pytest.approx(expected)
 
 
+def test_benchmark_items_with_parts_in_another_order_are_found(spark):
+    item = prose(30, 100)
+    texts = [prose(31, 20) + item[70:] + item[:70] + prose(32, 50), item[50:] + item[:50], prose(33, 80)]
+    items = spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")
+    got = {r.doc_id: (r.first_word, r.similarity) for r in benchmark_hits(docs(spark, [" ".join(t) for t in texts]), items).collect()}
+    assert got == {0: (20, pytest.approx(92 / 100)), 1: (0, pytest.approx(92 / 100))}
+
+
 def test_wrapped_license_notices(spark):
     bsd = ("# Redistribution and use in source and binary forms, with or without\n"
            "# modification, are permitted provided that the following conditions are met:")
