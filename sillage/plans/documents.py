@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sillage.functions.columns import dec, ladder, round_half_even, sorted_set
+from sillage.operators.joins import join_small
 from sillage.sources.documents import market_trend_frame, preference_log_frame, wear_session_frame
 from sillage.sources.tables import Tables
 
@@ -452,3 +453,42 @@ SELECT user_id, fragrance_id, b.n AS n_purchases, b.s::DECIMAL(20,2) AS total_sp
   b.s::DOUBLE / w.n AS cost_per_wear
 FROM b LEFT JOIN w USING (user_id, fragrance_id)
 """
+
+
+def _status(given: str, found: str, given_name: str, known_name: str) -> Column:
+    """Whether the id a document names exists, and under the name it gives."""
+    return F.when(F.col(given).isNull(), "missing").when(F.col(found).isNull(), "unknown").when(
+        F.col(given_name) != F.col(known_name), "renamed").otherwise("ok")
+
+
+def reconcile_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the users and products that documents name agree with the shop's own tables."""
+    t = Tables(spark, data_dir)
+    users = t.users.select("user_id", F.col("user_id").alias("known_user"), F.col("username").alias("known_username"))
+    products = t.fragrances.select("fragrance_id", F.col("fragrance_id").alias("known_product"), F.col("name").alias("known_name"))
+    user_status = _status("user_id", "known_user", "username", "known_username").alias("user_status")
+    pair = ["user_id", "fragrance_id"]
+    bought = t.purchase_feed.select(*pair).dropna().distinct().withColumn("bought", F.lit(True))
+    worn = join_small(join_small(sessions(spark, data_dir).select("doc_id", *pair, "username", "fragrance_name"), users, ["user_id"],
+                                 "left"), products, ["fragrance_id"], "left").join(bought, pair, "left")
+    logs = join_small(preferences(spark, data_dir).select("doc_id", "user_id", "username"), users, ["user_id"], "left")
+    return worn.select(
+        F.lit("wear_sessions").alias("source"), "doc_id", user_status,
+        _status("fragrance_id", "known_product", "fragrance_name", "known_name").alias("product_status"),
+        F.coalesce("bought", F.lit(False)).alias("bought")).union(logs.select(
+            F.lit("preference_logs"), "doc_id", user_status, F.lit(None).cast("string"), F.lit(None).cast("boolean")))
+
+
+RECONCILE_DOCUMENTS_SQL = SESSIONS_CTE + "," + PREFERENCES_CTE.replace("WITH", "", 1) + """,
+d AS (SELECT 'wear_sessions' AS source, doc_id, user_id, username, fragrance_id, fragrance_name FROM sessions
+  UNION ALL SELECT 'preference_logs', doc_id, user_id, username, NULL, NULL FROM prefs)
+SELECT source, doc_id,
+  CASE WHEN d.user_id IS NULL THEN 'missing' WHEN d.user_id NOT IN (SELECT user_id FROM users) THEN 'unknown'
+    WHEN d.username <> u.username THEN 'renamed' ELSE 'ok' END AS user_status,
+  CASE WHEN source = 'preference_logs' THEN NULL WHEN d.fragrance_id IS NULL THEN 'missing'
+    WHEN d.fragrance_id NOT IN (SELECT fragrance_id FROM fragrances) THEN 'unknown'
+    WHEN d.fragrance_name <> f.name THEN 'renamed' ELSE 'ok' END AS product_status,
+  CASE WHEN source = 'wear_sessions' THEN EXISTS (SELECT 1 FROM purchases p WHERE p.user_id = d.user_id
+    AND p.fragrance_id = d.fragrance_id) END AS bought
+FROM d LEFT JOIN users u ON u.user_id = d.user_id LEFT JOIN fragrances f ON f.fragrance_id = d.fragrance_id
+"""

@@ -6,7 +6,7 @@ the aggregates, so a purchase is never counted once per rating or wish.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sillage.functions.columns import dec, exact_mean, ladder, ratio, round_half_up
@@ -511,3 +511,38 @@ SELECT fragrance_id, x AS price_per_point,
   CASE WHEN x < 15 THEN 'Exceptional' WHEN x < 25 THEN 'Good' WHEN x < 40 THEN 'Fair' ELSE 'Premium' END AS value_class
 FROM a
 """
+
+
+def month_close_report(spark: SparkSession, data_dir: str, grace_days: int = 5) -> DataFrame:
+    """How much each month's revenue changed after its books closed, because purchases arrived late.
+
+    Books close ``grace_days`` days into the next month.
+    """
+    p = Tables(spark, data_dir).purchases
+    month = F.trunc("purchase_date", "month")
+    closes = F.date_add(F.add_months(month, 1), grace_days).cast("timestamp_ntz")
+    late = ~F.coalesce(F.col("loaded_at") < closes, F.lit(False))
+    counted = p.filter("purchase_date IS NOT NULL").select("price_paid", "loaded_at", month.alias("month"), late.alias("late"))
+
+    def revenue(rows: Column) -> Column:
+        return F.coalesce(F.sum(F.when(rows, F.col("price_paid"))), F.lit(0)).cast("decimal(20,2)")
+
+    months = counted.groupBy("month").agg(
+        F.count_if(~F.col("late")).alias("n_on_time"), revenue(~F.col("late")).alias("revenue_at_close"),
+        F.count_if("late").alias("n_late"), revenue(F.col("late")).alias("revenue_late"), F.max("loaded_at").alias("last_arrival"))
+    at_close = F.col("revenue_at_close").cast("double")
+    change = F.when(at_close != 0, 100 * F.col("revenue_late").cast("double") / at_close)
+    return months.select(F.date_format("month", "yyyy-MM").alias("month"), "n_on_time", "revenue_at_close", "n_late",
+                         "revenue_late", change.alias("change_pct"), "last_arrival")
+
+
+MONTH_CLOSE_REPORT_SQL = """
+WITH p AS (SELECT *, loaded_at < date_trunc('month', purchase_date) + INTERVAL 1 MONTH + INTERVAL 5 DAY AS in_time
+  FROM (SELECT DISTINCT * FROM purchases)),
+m AS (SELECT strftime(purchase_date, '%Y-%m') AS month, count(*) FILTER (in_time) AS n_on_time,
+    coalesce(sum(price_paid) FILTER (in_time), 0)::DECIMAL(20,2) AS revenue_at_close, count(*) FILTER (NOT in_time) AS n_late,
+    coalesce(sum(price_paid) FILTER (NOT in_time), 0)::DECIMAL(20,2) AS revenue_late, max(loaded_at) AS last_arrival
+  FROM p GROUP BY 1)
+SELECT month, n_on_time, revenue_at_close, n_late, revenue_late,
+  100 * revenue_late::DOUBLE / nullif(revenue_at_close, 0)::DOUBLE AS change_pct, last_arrival FROM m
+"""
