@@ -9,7 +9,8 @@ millions of pairs, so links are looked for in two steps:
    far apart to be linked to each other, but each is close to the original,
    which shares more keys with the others than any of them;
 2. groups that still hold several classes are compared in full, but only
-   across classes: pairs inside one class could not change the result.
+   across classes: pairs inside one class could not change the result.  What is
+   known of both items rules out most pairs while they are joined.
 
 The classes equal those of comparing every pair of every group.
 """
@@ -18,48 +19,30 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sillage.llm.stored import stored
+from sillage.operators.components import components
 from sillage.operators.joins import join_small
+from sillage.sources.workspace import new_folder
 
 
-def components(edges: DataFrame, name: str) -> DataFrame:
-    """(id, class): the smallest id reachable over ``edges`` (a, b), for every id that has an edge.
-
-    Alternates two contractions until nothing changes: each node hands its
-    larger neighbours, then its smaller ones, to the smallest id it knows.
-    The rounds grow with the logarithm of the longest chain.
-    """
-    pairs = stored(edges.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).filter("u <> v").distinct(),
-                   name)
-    seen = None
-    while True:
-        state = pairs.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
-        if state == seen or not state[0]:
-            return pairs.select(F.col("u").alias("id"), F.col("v").alias("class")).union(
-                pairs.select("v", "v").distinct())
-        seen = state
-        both = pairs.union(pairs.select("v", "u"))
-        lowest = both.groupBy("u").agg(F.least("u", F.min("v")).alias("low"))
-        large = both.filter("v > u").join(lowest, "u").select(F.col("v").alias("u"), F.col("low").alias("v")).union(
-            lowest.filter("low < u")).distinct()
-        lowest = large.groupBy("u").agg(F.min("v").alias("low"))
-        small = large.join(lowest, "u").select(F.col("v").alias("u"), F.col("low").alias("v")).filter("u <> v").union(
-            lowest)
-        pairs = stored(small.distinct(), name)
+def _classes(links: DataFrame, name: str) -> DataFrame:
+    return components(links, new_folder(links.sparkSession, name)).toDF("id", "class")
 
 
-def link_classes(members: DataFrame, confirm: Callable[[DataFrame], DataFrame], name: str,
-                 also: DataFrame | None = None, linkable: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+def link_classes(members: DataFrame, confirm: Callable[[DataFrame], DataFrame], name: str, traits: DataFrame,
+                 possible: Callable[[Column, Column], Column], also: DataFrame | None = None,
+                 linkable: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """(id, class) of every id that is linked to another one.
 
     ``members`` has rows (key, id); ids under one key are candidates.
     ``confirm`` takes candidate pairs (a, b) with a < b and returns those that
-    are truly linked.  ``also`` may hold links (a, b) that are known already.
-    ``linkable`` takes the ids that step 2 is left with and returns those that
-    may have a partner among them at all.
+    are truly linked.  ``traits`` has a row (id, traits) per id; ``possible``
+    tells from the traits of two ids whether they can be linked.  ``also`` may
+    hold links (a, b) that are known already.  ``linkable`` takes the ids that
+    step 2 is left with and returns those that may have a partner among them.
     """
     groups = members.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high")).filter("low < high")
     groups = stored(groups.select("key"), name)
@@ -73,17 +56,18 @@ def link_classes(members: DataFrame, confirm: Callable[[DataFrame], DataFrame],
     stars = stored(stars.distinct(), name)
     found = confirm(stars).select("a", "b")
     links = stored(found if also is None else found.union(also), name)
-    classes = components(links, name)
+    classes = _classes(links, name)
     labelled = members.join(classes, "id", "left").select("key", "id", F.coalesce("class", "id").alias("class"))
     several = labelled.groupBy("key").agg(F.min("class").alias("low"), F.max("class").alias("high")).filter(
         "low < high").select("key")
     rest = stored(labelled.join(several, "key"), name)
     if linkable:
         rest = stored(rest.join(linkable(rest.select("id").distinct()), "id").select(*rest.columns), name)
-    rest = rest.select("key", "id", "class")
-    left, right = rest.toDF("key", "a", "class_a"), rest.toDF("key", "b", "class_b")
-    across = left.join(right, "key").filter("a < b AND class_a <> class_b").select("a", "b").distinct()
+    rest = stored(rest.select("key", "id", "class").join(traits, "id").select("key", "id", "class", "traits"), name)
+    left, right = rest.toDF("key", "a", "class_a", "x"), rest.toDF("other_key", "b", "class_b", "y")
+    across = left.join(right, (F.col("key") == F.col("other_key")) & (F.col("a") < F.col("b")) & (
+        F.col("class_a") != F.col("class_b")) & possible(F.col("x"), F.col("y"))).select("a", "b").distinct()
     across = stored(across.join(stars, ["a", "b"], "left_anti"), name)
     if across.isEmpty():
         return classes
-    return components(links.union(confirm(across).select("a", "b")), name)
+    return _classes(links.union(confirm(across).select("a", "b")), name)

@@ -97,7 +97,7 @@ def _full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(sets, pa.list_(pa.int64()))], ["id", "items"])
 
 
-def estimated_similarity(x: str, y: str) -> F.Column:
+def estimated_similarity(x: str | F.Column, y: str | F.Column) -> F.Column:
     """Similarity of two packed signatures, corrected for bits that agree by chance."""
     half = MINIMA // 64
     differ = [F.get(x, F.lit(k)).bitwiseXOR(F.get(y, F.lit(k))) for k in range(half * KEPT_BITS)]
@@ -105,6 +105,12 @@ def estimated_similarity(x: str, y: str) -> F.Column:
     return ((1 - unequal / F.lit(MINIMA)) - CHANCE) / (1 - CHANCE)
 
 
+def may_be_similar(x: F.Column, y: F.Column) -> F.Column:
+    """Whether two sets, given their sizes and packed signatures, can be similar enough."""
+    return (100 * F.least(x.n_shingles, y.n_shingles) >= THRESHOLD_PCT * F.greatest(x.n_shingles, y.n_shingles)) & (
+        estimated_similarity(x.bits, y.bits) >= THRESHOLD_PCT / 100 - 6 * ESTIMATE_ERROR)
+
+
 def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """One row (id, n_shingles, component_id) per row of ``docs``.
 
@@ -123,11 +129,11 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_colum
     chosen = stored(filled.groupBy(*same).agg(F.min(F.struct("id", "bands", "bits")).alias("x")).select(
         "x.id", "x.bands", "x.bits", *same), "minhash")
 
+    traits = chosen.select("id", F.struct("n_shingles", "bits").alias("traits"))
+
     def confirm(pairs: DataFrame) -> DataFrame:
-        bits = chosen.select("id", *same, "bits")
-        close = pairs.join(bits.select(F.col("id").alias("a"), F.col("bits").alias("x")), "a").join(
-            bits.select(F.col("id").alias("b"), F.col("bits").alias("y")), "b").filter(
-            estimated_similarity("x", "y") >= THRESHOLD_PCT / 100 - 6 * ESTIMATE_ERROR).select("a", "b").distinct()
+        close = pairs.join(traits.toDF("a", "x"), "a").join(traits.toDF("b", "y"), "b").filter(
+            may_be_similar(F.col("x"), F.col("y"))).select("a", "b").distinct()
         close = stored(close, "minhash")
         wanted = stored(close.select(F.col("a").alias("id")).union(close.select("b")).distinct(), "minhash")
         sets = join_small(texts, wanted, ["id"], "left_semi").mapInArrow(_full_sets, "id long, items array<long>")
@@ -153,7 +159,7 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_colum
     # an id that occurs with several texts joins their groups
     sets = filled.select("id", *same).join(copies, same).select("id", "first")
     several = sets.groupBy("id").agg(F.min("first").alias("a")).join(sets, "id").filter("first > a")
-    near = link_classes(chosen.select(F.explode("bands").alias("key"), "id"), confirm, "minhash",
+    near = link_classes(chosen.select(F.explode("bands").alias("key"), "id"), confirm, "minhash", traits, may_be_similar,
                         also=several.select("a", F.col("first").alias("b")), linkable=linkable)
     found = copies.join(near.withColumnRenamed("id", "first"), "first", "left").select(
         *same, F.coalesce("class", "first").alias("component_id"))
