@@ -19,7 +19,7 @@ import sys
 from collections.abc import Callable
 
 MODULES = ["reports", "customers", "baskets", "pricing", "products", "geo", "documents", "views", "quality",
-           "graph", "patterns", "links", "storage", "loading", "upkeep", "validation"]
+           "graph", "patterns", "links", "nightly", "repeat_buyers", "storage", "loading", "upkeep", "validation"]
 
 
 def jobs() -> dict[str, Callable]:
