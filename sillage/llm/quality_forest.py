@@ -2,8 +2,8 @@
 
 The rules reject short texts and texts that mostly repeat themselves.  The
 forest judges the rest: documents whose statistics are isolated by few random
-splits are unlike the others.  How few is too few is calibrated on rows with a
-known quality.
+splits are unlike the others.  How few is too few is calibrated on all rows with
+a known quality.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sillage.llm.stored import stored
 from sillage.llm.tables import corpus_table
 from sillage.llm.word_arrays import NEWLINE, WHITE, Texts, mix, text_slices
 
@@ -23,8 +24,8 @@ SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
 REPEAT_WORDS = 8
 MIN_WORDS, MAX_REPEAT_PCT = 20, 30
 STATISTICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-#: At most so many labelled rows, chosen by a hash of their id, fit and calibrate the forest.
-LABELLED_ROWS = 20_000
+TREES, TREE_ROWS = 100, 256
+SCORE_DIGITS = 4
 
 
 def _seen_before(values: np.ndarray, text: np.ndarray) -> np.ndarray:
@@ -86,7 +87,7 @@ def features(rows: pd.DataFrame) -> np.ndarray:
 class IsolationForest:
     """Random binary splits; rows that few splits isolate are anomalies."""
 
-    def __init__(self, rows: np.ndarray, trees: int = 100, sample: int = 256, seed: int = 7):
+    def __init__(self, rows: np.ndarray, trees: int = TREES, sample: int = TREE_ROWS, seed: int = 7):
         random = np.random.default_rng(seed)
         self.sample = min(sample, len(rows))
         self.depth = max(1, int(np.ceil(np.log2(max(self.sample, 2)))))
@@ -129,16 +130,22 @@ class IsolationForest:
         return 2.0 ** (-total / len(self.trees) / max(self.mean_path(self.sample), 1e-9))
 
 
-def calibrated_limit(scores: np.ndarray, good: np.ndarray) -> float:
-    """The score above which rejecting makes the fewest mistakes on labelled rows; 1 (reject none) without any."""
-    order = np.argsort(-scores, kind="stable")
-    saved = np.cumsum(np.where(good[order], -1, 1))
-    last = np.append(np.diff(scores[order]) != 0, True)[: len(order)]
-    if not len(order) or saved[last].max() <= 0:
+def calibrated_limit(counts: pd.DataFrame) -> float:
+    """The score above which rejecting makes the fewest mistakes; 1 (reject none) where rejecting does not pay.
+
+    ``counts`` has the number of labelled rows to keep (``good``) and to reject (``bad``) of each ``score``.
+    """
+    counts = counts.groupby("score", as_index=False)[["good", "bad"]].sum().sort_values("score", ascending=False)
+    scores, saved = counts.score.to_numpy(), np.cumsum(counts.bad.to_numpy() - counts.good.to_numpy())
+    if not len(scores) or saved.max() <= 0:
         return 1.0
-    best = np.flatnonzero(last)[np.argmax(saved[last])]
-    below = scores[order[best + 1]] if best + 1 < len(order) else 0.0
-    return float(below + scores[order[best]]) / 2
+    best = int(np.argmax(saved))
+    return float((scores[best + 1] if best + 1 < len(scores) else 0.0) + scores[best]) / 2
+
+
+def score_counts(score: F.Column, good: F.Column) -> list[F.Column]:
+    """Rounded score, and aggregates for ``calibrated_limit``; rounding keeps the groups few, however many the rows."""
+    return [F.round(score, SCORE_DIGITS).alias("score"), F.count_if(good).alias("good"), F.count_if(~good).alias("bad")]
 
 
 def judged_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -147,27 +154,27 @@ def judged_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     Null and empty texts have no words and fail the base rules.  Repeated rows
     are judged alike.  Without labelled rows only the base rules decide.
     """
-    chosen = labels.filter("doc_id IS NOT NULL AND quality IS NOT NULL").groupBy("doc_id").agg(
-        F.min("quality").alias("quality")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(LABELLED_ROWS)
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text")
-    known = texts.join(F.broadcast(chosen.withColumnRenamed("doc_id", "id")), "id")
-    seen = rule_statistics(known.select("id", "text")).join(chosen, F.col("id") == chosen.doc_id).toPandas()
-    seen = seen[(seen.n_words >= MIN_WORDS) & (100 * seen.n_repeat_words <= MAX_REPEAT_PCT * seen.n_words)]
-    seen = seen.sort_values(["id", *STATISTICS])
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PCT * F.col("n_words"))
-    judged = rule_statistics(texts).withColumnRenamed("id", "doc_id").withColumn("base_failed", failed)
-    if seen.empty:
+    judged = stored(rule_statistics(texts).withColumnRenamed("id", "doc_id").withColumn("base_failed", failed), "quality")
+    known = labels.filter("doc_id IS NOT NULL AND quality IS NOT NULL").groupBy(F.col("doc_id").cast("long").alias("doc_id")).agg(
+        F.min("quality").alias("quality"))
+    seen = stored(judged.filter("NOT base_failed").join(known, "doc_id"), "quality")
+    # every tree grows on a few rows of its own, as isolation forests do; they are drawn from all labelled rows
+    drawn = seen.orderBy(F.xxhash64("doc_id"), "doc_id", *STATISTICS).limit(TREES * TREE_ROWS).toPandas()
+    if drawn.empty:
         return judged.withColumns({"anomaly": F.lit(0.0), "kept": ~F.col("base_failed")})
-    forest = IsolationForest(features(seen))
-    limit = calibrated_limit(forest.score(features(seen)), seen.quality.to_numpy() == 1)
+    forest = IsolationForest(features(drawn))
 
     @F.pandas_udf("double")
     def anomaly(n_words: pd.Series, word_chars: pd.Series, n_symbols: pd.Series) -> pd.Series:
         rows = pd.DataFrame({"n_words": n_words, "word_chars": word_chars, "n_symbols": n_symbols})
         return pd.Series(forest.score(features(rows)))
 
-    return judged.withColumn("anomaly", anomaly("n_words", "word_chars", "n_symbols")).withColumn(
-        "kept", ~F.col("base_failed") & (F.col("anomaly") <= limit))
+    score = anomaly("n_words", "word_chars", "n_symbols")
+    rounded, *counts = score_counts(F.col("anomaly"), F.col("quality") == 1)
+    limit = calibrated_limit(seen.select("quality", score.alias("anomaly")).groupBy(rounded).agg(*counts).toPandas())
+    return judged.withColumn("anomaly", score).withColumn("kept", ~F.col("base_failed") & (F.col("anomaly") <= limit))
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
