@@ -1,4 +1,4 @@
-"""Toxicity by a small convolutional text classifier, trained here with numpy.
+"""Toxicity by a small convolutional text classifier, trained here on all labelled documents.
 
 Words are hashed to embeddings, filters of one, two and three words slide over
 the whole text, and each filter's strongest answer anywhere in it (max
@@ -12,17 +12,28 @@ text therefore costs a few look-ups per word.
 
 from __future__ import annotations
 
+import copy
+from collections.abc import Iterator
+
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sillage.llm.quality_forest import calibrated_limit
+from sillage.llm.quality_forest import calibrated_limit, score_counts
+from sillage.llm.stored import stored
 from sillage.llm.tables import corpus_table, whole_row
 from sillage.llm.word_arrays import NOT_ALNUM, Texts, column_slices
-
-#: At most so many labelled rows of each class, chosen by a hash of their id, train the classifier.
-LABELLED_ROWS = 4_000
+from sillage.operators.joins import join_small
+
+#: Texts that one learner gets, until there are MAX_LEARNERS; from then on each gets more.
+LEARNER_TEXTS, MAX_LEARNERS = 8_000, 64
+EPOCHS, BATCH, MIN_STEPS = 6, 128, 200
+#: Numbers of a learner's weights in one row.
+STRETCH = 1 << 16
+_WEIGHTS = pa.schema([("learner", pa.int64()), ("texts", pa.int64()), ("name", pa.string()), ("at", pa.int64()),
+                      ("values", pa.binary())])
 BUCKET_BITS = 20
 WIDTHS = (1, 2, 3)
 DIM, FILTERS = 8, 8
@@ -106,36 +117,87 @@ class TextClassifier:
         return grads
 
 
-def train(texts: list[np.ndarray], toxic: np.ndarray, epochs: int = 6, batch: int = 128, rate: float = 0.01,
-          seed: int = 5) -> TextClassifier:
-    """Adam on the logistic loss, with 200 steps at least; ``texts`` holds each text's word buckets.
-
-    Words of fewer than eight texts (two to seven, when there are under 3,000
-    texts) share one embedding.
-    """
-    min_texts = min(8, max(2, len(texts) // 400))
-    epochs = max(epochs, -(-200 * batch // len(texts)))
-    random = np.random.default_rng(seed)
-    seen = np.bincount(np.concatenate([np.unique(t) for t in texts]), minlength=1 << BUCKET_BITS)
+def start_model(known: np.ndarray) -> TextClassifier:
+    """An untrained classifier with an embedding for each of the word buckets ``known``, and one for all others."""
     row_of_bucket = np.ones(1 << BUCKET_BITS, np.int32)
-    known = np.flatnonzero(seen >= min_texts)
     row_of_bucket[known] = np.arange(2, len(known) + 2)
-    model = TextClassifier(row_of_bucket, len(known) + 2)
-    first = {k: np.zeros_like(v) for k, v in model.weights.items()}
-    second = {k: np.zeros_like(v) for k, v in model.weights.items()}
-    step = 0
-    for _ in range(epochs):
+    return TextClassifier(row_of_bucket, len(known) + 2)
+
+
+class Adam:
+    """Trains a classifier by Adam on the logistic loss."""
+
+    def __init__(self, model: TextClassifier, rate: float = 0.01):
+        self.model, self.rate, self.steps = model, rate, 0
+        self.first = {k: np.zeros_like(v) for k, v in model.weights.items()}
+        self.second = {k: np.zeros_like(v) for k, v in model.weights.items()}
+
+    def learn(self, texts: list[np.ndarray], toxic: np.ndarray, random: np.random.Generator) -> None:
+        """One pass over ``texts``, each the buckets of its words."""
         order = random.permutation(len(texts))
-        for start in range(0, len(order), batch):
-            part = [texts[i] for i in order[start : start + batch]]
+        for start in range(0, len(order), BATCH):
+            part = [texts[i] for i in order[start : start + BATCH]]
             bounds = np.concatenate(([0], np.cumsum([len(t) for t in part])))
-            rows, starts = padded(row_of_bucket[np.concatenate(part)], bounds)
-            step += 1
-            for name, g in model.gradients(rows, starts, toxic[order[start : start + batch]]).items():
-                first[name] += 0.1 * (g - first[name])
-                second[name] += 0.001 * (g * g - second[name])
-                model.weights[name] -= (rate * (first[name] / (1 - 0.9 ** step)) / (
-                    np.sqrt(second[name] / (1 - 0.999 ** step)) + 1e-8)).astype(np.float32)
+            rows, starts = padded(self.model.row_of_bucket[np.concatenate(part)], bounds)
+            self.steps += 1
+            for name, g in self.model.gradients(rows, starts, toxic[order[start : start + BATCH]]).items():
+                self.first[name] += 0.1 * (g - self.first[name])
+                self.second[name] += 0.001 * (g * g - self.second[name])
+                self.model.weights[name] -= (self.rate * (self.first[name] / (1 - 0.9 ** self.steps)) / (
+                    np.sqrt(self.second[name] / (1 - 0.999 ** self.steps)) + 1e-8)).astype(np.float32)
+
+
+def _mean(parts: pd.DataFrame) -> pd.DataFrame:
+    """The mean of one stretch of the learners' weights, each counting by its texts."""
+    parts = parts.sort_values("learner")
+    values = np.stack([np.frombuffer(v, np.float32) for v in parts["values"]])
+    mean = np.average(values, axis=0, weights=parts.texts.to_numpy())
+    return parts[["name", "at"]].head(1).assign(values=[mean.astype(np.float32).tobytes()])
+
+
+def train(rows: DataFrame) -> TextClassifier | None:
+    """A classifier that has learned from all ``rows`` (doc_id, toxic, words); None if one class is missing.
+
+    The rows are dealt to learners.  In each round every learner passes over
+    its rows, starting from the same weights, and the mean of their weights
+    starts the next round.  Words of fewer than eight texts (two to seven, when
+    there are under 3,000 texts) share one embedding.
+    """
+    n, n_toxic = rows.agg(F.count("*"), F.count_if(F.col("toxic") == 1)).first()
+    if n_toxic in (0, n):
+        return None
+    seen = rows.select(F.explode(F.array_distinct("words")).alias("bucket")).groupBy("bucket").count()
+    known = seen.filter(F.col("count") >= min(8, max(2, n // 400))).agg(F.sort_array(F.collect_list("bucket"))).first()[0]
+    model = start_model(np.array(known, np.int64))
+    learners = min(MAX_LEARNERS, -(-n // LEARNER_TEXTS))
+    rounds = 1 if learners == 1 else EPOCHS
+    passes = max(EPOCHS, -(-MIN_STEPS * BATCH * learners // n)) // rounds
+    dealt = rows.select("toxic", "words", F.xxhash64("doc_id", "words").alias("place"))
+    for turn in range(rounds):
+        shared = rows.sparkSession.sparkContext.broadcast(model)
+
+        def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            own, adam, texts = copy.deepcopy(shared.value), None, 0
+            for batch in batches:
+                if not adam:
+                    learner = batch.column("place")[0].as_py()
+                    adam, random = Adam(own), np.random.default_rng([turn, learner & 0xFFFFFFFF])
+                words = [np.asarray(w, np.int32) for w in batch.column("words").to_numpy(zero_copy_only=False)]
+                toxic = batch.column("toxic").to_numpy(zero_copy_only=False).astype(np.float32)
+                texts += len(words)
+                for _ in range(passes):
+                    adam.learn(words, toxic, random)
+            for name, values in own.weights.items() if adam else ():
+                for at in range(0, values.size, STRETCH):
+                    yield pa.RecordBatch.from_pylist([{"learner": learner, "texts": texts, "name": name, "at": at,
+                                                       "values": values.ravel()[at : at + STRETCH].tobytes()}], _WEIGHTS)
+
+        learned = dealt.repartition(learners, "place").sortWithinPartitions("place").mapInArrow(
+            learn, "learner long, texts long, name string, at long, values binary")
+        means = stored(learned.groupBy("name", "at").applyInPandas(_mean, "name string, at long, values binary"), "toxicity")
+        for name, parts in means.toPandas().sort_values("at").groupby("name"):
+            model.weights[name] = np.frombuffer(b"".join(parts["values"]), np.float32).reshape(model.weights[name].shape)
+        shared.destroy()
     return model
 
 
@@ -150,17 +212,12 @@ def held_out(doc_id: str = "doc_id") -> F.Column:
     return F.crc32(F.col(doc_id).cast("string")) % 5 == 0
 
 
-def _training_rows(docs: DataFrame, labels: DataFrame) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
-    """Words, label and language of at most LABELLED_ROWS documents of each class."""
+def _labelled_rows(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """(doc_id, lang, toxic, words) of every labelled document with words that is not held out."""
     known = labels.filter(~held_out() & F.col("toxic").isNotNull()).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    order = [F.xxhash64("doc_id"), F.col("doc_id")]
-    chosen = known.filter("toxic = 1").orderBy(*order).limit(LABELLED_ROWS).union(
-        known.filter("toxic = 0").orderBy(*order).limit(LABELLED_ROWS))
-    rows = docs.select("doc_id", "lang", "text").join(F.broadcast(chosen), "doc_id").select(
-        "doc_id", "lang", "toxic", F.arrow_udf(_buckets, "array<int>")("text").alias("words")).toPandas()
-    rows = rows[rows.words.map(len) > 0]
-    rows = rows.assign(size=rows.words.map(len)).sort_values(["doc_id", "size"])
-    return [np.asarray(w, np.int32) for w in rows.words], rows.toxic.to_numpy(np.float32), rows.lang.to_numpy()
+    rows = join_small(docs.select("doc_id", "lang", "text"), known, ["doc_id"]).select(
+        "doc_id", "lang", "toxic", F.arrow_udf(_buckets, "array<int>")("text").alias("words"))
+    return stored(rows, "toxicity").filter("size(words) > 0")
 
 
 def with_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -172,20 +229,11 @@ def with_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     and empty texts get the score of a text without known words.  Labels of one
     class only, or none, leave nothing to learn: every score is then 0.
     """
-    texts, toxic, languages = _training_rows(docs, labels)
-    if len(set(toxic)) < 2:
+    rows = _labelled_rows(docs, labels)
+    kept_back = F.pmod(F.xxhash64("doc_id"), F.lit(5)) == 0
+    model = train(rows.filter(~kept_back))
+    if model is None:
         return docs.withColumns({"toxicity": F.lit(0.0), "is_toxic": F.lit(False)})
-    kept_back = np.arange(len(texts)) % 5 == 0
-    model = train([t for t, back in zip(texts, kept_back) if not back], toxic[~kept_back])
-    tried = [t for t, back in zip(texts, kept_back) if back]
-    scores = model.score(np.concatenate(tried), np.concatenate(([0], np.cumsum([len(t) for t in tried]))))
-    clean, language = toxic[kept_back] == 0, languages[kept_back]
-    limit = F.lit(min(max(calibrated_limit(scores, clean), 0.1), 0.9))
-    for name in sorted({x for x in language if x is not None}):
-        own = language == name
-        if (own & ~clean).sum() >= 10:
-            limit = F.when(F.col("lang") == name, min(max(calibrated_limit(scores[own], clean[own]), 0.1), 0.9)
-                           ).otherwise(limit)
     shared = docs.sparkSession.sparkContext.broadcast((model, model.tables()))
 
     @F.arrow_udf("double")
@@ -194,6 +242,19 @@ def with_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
         parts = [classifier.score(*word_buckets(Texts.of(part)), tables) for part in column_slices(text)]
         return pa.array(np.concatenate(parts) if parts else np.zeros(0))
 
+    @F.arrow_udf("double")
+    def score_words(words: pa.Array) -> pa.Array:
+        classifier, tables = shared.value
+        bounds = words.offsets.to_numpy() - words.offsets[0].as_py()
+        return pa.array(classifier.score(words.flatten().to_numpy(), bounds, tables))
+
+    rounded, *counts = score_counts(F.col("toxicity"), F.col("toxic") == 0)
+    tried = rows.filter(kept_back).select("lang", "toxic", score_words("words").alias("toxicity")).groupBy("lang", rounded).agg(
+        *counts).toPandas()
+    limit = F.lit(min(max(calibrated_limit(tried), 0.1), 0.9))
+    for name, own in tried.groupby("lang"):
+        if own.bad.sum() >= 10:
+            limit = F.when(F.col("lang") == name, min(max(calibrated_limit(own), 0.1), 0.9)).otherwise(limit)
     return docs.withColumn("toxicity", score("text")).withColumn("is_toxic", F.col("toxicity") >= limit)
 
 

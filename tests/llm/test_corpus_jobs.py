@@ -246,3 +246,29 @@ def test_archives_round_trip(spark):
     assert {r.page_id: (r.payload_bytes, r.record_type, r.refers_to) for r in rows} == {
         0: (4, "revisit", 1), 1: (4, "response", None), 2: (0, "response", None), 3: (len(html[3]), "response", None),
         4: (2, "response", None)}
+
+
+def numbered(spark, n):
+    """``n`` ids with their places in the order of their hashes."""
+    return spark.range(n).selectExpr("id AS doc_id", "row_number() OVER (ORDER BY xxhash64(id), id) AS place")
+
+
+def test_every_labelled_row_sets_the_quality_limit(spark):
+    # made-up texts: only the last few of many labelled rows are bad
+    rows = numbered(spark, 22_000).selectExpr(
+        "doc_id", "CAST(place <= 20500 AS INT) AS quality",
+        "concat_ws(' ', transform(sequence(1, 30), i -> i || repeat('a', 3 + (doc_id * i) % 5) || if(place <= 20500, '', '#|#|'))) || doc_id AS text")
+    judged = judged_documents(rows.select("doc_id", "text"), rows.select("doc_id", "quality")).join(rows.select("doc_id", "quality"), "doc_id")
+    assert judged.filter("kept = (quality = 1)").count() > 21_500
+    assert judged.filter("kept AND quality = 0").count() < 150
+
+
+def test_every_labelled_row_trains_the_toxicity_classifier(spark):
+    # made-up insults: the second one stands only in the last few of many toxic texts
+    rows = numbered(spark, 14_000).selectExpr(
+        "doc_id", "CAST(doc_id % 2 AS INT) AS toxic", "'en' AS lang",
+        "concat('w', doc_id % 17, ' v', doc_id % 13, if(doc_id % 2 = 0, ' fine', if(place <= 11000, ' grumbold', ' snorfel'))) AS text")
+    scored = with_toxicity(rows.select("doc_id", "lang", "text"), rows.select("doc_id", "toxic"))
+    missed = scored.filter("text LIKE '%snorfel' AND toxicity < 0.5").count()
+    assert missed == 0
+    assert scored.filter("text LIKE '%fine' AND toxicity >= 0.5").count() == 0
