@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sillage.sources.workspace import store
+
 
 def components(links: DataFrame, folder: str) -> DataFrame:
     """(node, component): the smallest node reachable over ``links`` (a, b), for every node linked to another one.
@@ -18,13 +20,12 @@ def components(links: DataFrame, folder: str) -> DataFrame:
     Direction, repeated links and links of a node to itself change nothing;
     links with a null end take no part.  Rounds are written below ``folder``.
     """
-    spark, n = links.sparkSession, 0
+    n = 0
 
     def stored(df: DataFrame) -> DataFrame:
         nonlocal n
         n += 1
-        df.write.parquet(f"{folder}/step={n}")
-        return spark.read.schema(df.schema).parquet(f"{folder}/step={n}")
+        return store(df, f"{folder}/step={n}")
 
     # u is always the larger end
     pairs = stored(links.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).filter("u <> v").distinct())

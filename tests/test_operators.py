@@ -1,5 +1,7 @@
 """The distributed building blocks against their plain forms, including their fallback paths."""
 
+import time
+
 import pandas as pd
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -12,6 +14,7 @@ from sillage.operators.pairs import group_pairs
 from sillage.operators.quintiles import global_ntile
 from sillage.operators.reach import members_reached
 from sillage.sources.tables import Tables
+from sillage.sources.workspace import new_folder, store
 
 
 def _owned(spark):
@@ -40,6 +43,28 @@ def test_salted_join_equals_broadcast_join(spark):
         assert not compare(salted.select(*cols), broadcast.toPandas()), how
 
 
+def test_only_frequent_keys_are_copied_for_the_salted_join(spark):
+    # made-up rows: one key with many rows, others with few, and nulls
+    big = spark.createDataFrame([(None if i % 7 == 0 else 1 if i % 2 else i, i) for i in range(200)], "k int, v int")
+    small = spark.createDataFrame([(None, 0)] + [(i, i) for i in range(100)], "k int, w int")
+    for how in ("inner", "left", "left_semi", "left_anti"):
+        salted = join_small(big, small, ["k"], how, max_rows=0, salts=7, hot_rows=20)
+        assert not compare(salted, big.join(small, "k", how).toPandas()), how
+
+
+def test_stored_tables_leave_no_shuffle_files(spark):
+    def files():
+        return spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles().size()
+
+    before = files()
+    counted = spark.range(1000).repartition(8, "id").groupBy(F.col("id") % 7).count()
+    assert store(counted, new_folder(spark, "test")).count() == 7
+    until = time.time() + 10
+    while files() > before and time.time() < until:
+        time.sleep(0.1)
+    assert files() <= before
+
+
 def test_keys_split_on_both_sides_equal_a_plain_join(spark):
     t = Tables(spark, data_dir("odd"))
     raters = t.ratings.select("fragrance_id", "rating_id", "score")
