@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from oracle import compare
 from paths import data_dir
 from sillage.operators.unseen import score_unseen
-from sillage.plans import graph, reports
+from sillage.plans import baskets, graph, reports
 
 
-@pytest.mark.parametrize("job", [reports.note_recommendations, graph.note_path_recommendations])
+@pytest.mark.parametrize("job", [reports.note_recommendations, graph.note_path_recommendations, baskets.budget_recommendations])
 def test_no_result_row_is_shuffled(spark, job):
     plan = job(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
     result = plan.split("BroadcastHashJoin")[0]
