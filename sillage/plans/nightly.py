@@ -9,8 +9,10 @@ from sillage.operators.grid import grid_join
 from sillage.operators.joins import join_small
 from sillage.operators.quintiles import global_position
 from sillage.sources.tables import Tables
-from sillage.sources.workspace import new_folder
+from sillage.sources.workspace import new_folder, store
 
+#: Neighbours with more products are not met product by product.
+LARGE_OWNER = 1_000
 #: Folders that the lists are dealt to by user, so that a page view opens one of them.
 USER_GROUPS = 64
 
@@ -19,11 +21,18 @@ def _group(user_id: Column) -> Column:
     return F.pmod(F.xxhash64(user_id.cast("long")), F.lit(USER_GROUPS)).cast("int")
 
 
-def _best_sellers(products: DataFrame, by_country: DataFrame) -> DataFrame:
-    """(list, place, fragrance_id): every product in the list '', and each country's sold ones in its own, best first."""
-    rows = products.select(F.lit("").alias("list"), "fragrance_id", F.lit(0).alias("n_country_buyers"), "n_buyers").union(
-        by_country.join(products, "fragrance_id").select(_own_list(), "fragrance_id", "n_country_buyers", "n_buyers"))
-    placed = global_position(rows, [F.col("list"), F.desc("n_country_buyers"), F.desc("n_buyers"), F.col("fragrance_id")])
+def _stored(rows: DataFrame, name: str) -> DataFrame:
+    return store(rows, new_folder(rows.sparkSession, name))
+
+
+def _best_first(products: DataFrame, by_country: DataFrame, by_circle: DataFrame, circles: DataFrame) -> DataFrame:
+    """(list, place, fragrance_id): every product in the list '', each country's sold ones and each circle's in their own."""
+    circle = join_small(circles.distinct().join(by_circle, "circle").join(products, "fragrance_id"), by_country,
+                        ["country", "fragrance_id"], "left").withColumn("n_country_buyers", F.coalesce("n_country_buyers", F.lit(0)))
+    rows = products.select(F.lit("").alias("list"), "fragrance_id", F.lit(0).alias("n"), F.lit(0).alias("n_country_buyers"), "n_buyers").union(
+        by_country.join(products, "fragrance_id").select(_own_list(), "fragrance_id", F.lit(0), "n_country_buyers", "n_buyers")).union(
+        circle.select(_circle_list(), "fragrance_id", "n_in_circle", "n_country_buyers", "n_buyers"))
+    placed = global_position(rows, [F.col("list"), F.desc("n"), F.desc("n_country_buyers"), F.desc("n_buyers"), F.col("fragrance_id")])
     starts = placed.groupBy("list").agg(F.min("_pos").alias("start"))
     return join_small(placed, starts, ["list"]).select("list", (F.col("_pos") - F.col("start")).alias("place"), "fragrance_id")
 
@@ -32,8 +41,12 @@ def _own_list() -> Column:
     return F.concat(F.lit("in "), "country").alias("list")
 
 
+def _circle_list() -> Column:
+    return F.when(F.col("circle").isNotNull(), F.concat_ws(" in ", F.concat(F.lit("of "), "circle"), "country")).alias("list")
+
+
 def recommendation_lists(users: DataFrame, fragrances: DataFrame, purchases: DataFrame, ratings: DataFrame,
-                         taste_links: DataFrame, k: int = 10) -> DataFrame:
+                         taste_links: DataFrame, k: int = 10, large_owner: int = LARGE_OWNER) -> DataFrame:
     """The ``k`` best products for every user, among those that the user neither bought nor rated.
 
     Products bought by more of the user's taste neighbours come first, then
@@ -42,7 +55,9 @@ def recommendation_lists(users: DataFrame, fragrances: DataFrame, purchases: Dat
     No user meets the whole catalog.  A product that no neighbour bought can
     only be in the list if it is among the first ``k`` unknown ones of the
     country's or of all best-sellers, so a user who knows n products needs
-    k + n places of each.
+    k + n places of each.  The same holds for neighbours with more than
+    ``large_owner`` products, such as resellers: users of one country with the
+    same ones (a circle) share a list of what these bought.
     """
     people = users.select("user_id", "country")
     ids = people.select("user_id")
@@ -57,22 +72,30 @@ def recommendation_lists(users: DataFrame, fragrances: DataFrame, purchases: Dat
     by_country = bought.join(people.dropna(), "user_id").groupBy("country", "fragrance_id").agg(
         F.count("*").alias("n_country_buyers"))
 
-    neighbours = taste_links.select(F.col("src_user_id").alias("reader"), F.col("dst_user_id").alias("user_id")).distinct()
-    by_neighbours = grid_join(neighbours.join(ids.withColumnRenamed("user_id", "reader"), "reader", "left_semi"), bought,
-                              ["user_id"]).groupBy(F.col("reader").alias("user_id"), "fragrance_id").agg(
-        F.count("*").alias("n_neighbours"))
+    neighbours = taste_links.select(F.col("src_user_id").alias("reader"), F.col("dst_user_id").alias("user_id")).distinct().join(
+        ids.withColumnRenamed("user_id", "reader"), "reader", "left_semi")
+    large = _stored(bought.groupBy("user_id").count().filter(F.col("count") > large_owner).select("user_id"), "owners")
+    by_neighbours = grid_join(join_small(neighbours, large, ["user_id"], "left_anti"), bought, ["user_id"]).groupBy(
+        F.col("reader").alias("user_id"), "fragrance_id").agg(F.count("*").alias("n_neighbours"))
+    in_circle = join_small(neighbours, large, ["user_id"], "left_semi").groupBy(F.col("reader").alias("user_id")).agg(
+        F.sort_array(F.collect_set("user_id")).alias("owners")).withColumn("circle", F.array_join("owners", " "))
+    people = _stored(people.join(in_circle, "user_id", "left"), "readers")
+    circles = people.filter("circle IS NOT NULL").select("circle", "country", "owners")
+    by_circle = _stored(grid_join(circles.select("circle", F.explode("owners").alias("user_id")).distinct(), bought, ["user_id"]).groupBy(
+        "circle", "fragrance_id").agg(F.count("*").alias("n_in_circle")), "circles")
 
     lists = people.join(known.groupBy("user_id").agg(F.count("*").alias("n_known")), "user_id", "left").select(
-        "user_id", "n_known", F.explode(F.array_compact(F.array(F.lit(""), _own_list()))).alias("list"))
+        "user_id", "n_known", F.explode(F.array_compact(F.array(F.lit(""), _own_list(), _circle_list()))).alias("list"))
     places = lists.select("user_id", "list", F.explode(F.sequence(
         F.lit(0), F.coalesce("n_known", F.lit(0)) + (k - 1))).alias("place"))
-    sold_well = join_small(places, _best_sellers(products, by_country), ["list", "place"]).select(
-        *pair, F.lit(0).alias("n_neighbours"))
+    listed = join_small(places, _best_first(products, by_country, by_circle, circles.select("circle", "country")), [
+        "list", "place"]).select(*pair, F.lit(0).alias("n_neighbours"))
 
-    unknown = by_neighbours.union(sold_well).groupBy(*pair).agg(F.max("n_neighbours").alias("n_neighbours")).join(
+    unknown = by_neighbours.union(listed).groupBy(*pair).agg(F.max("n_neighbours").alias("n_neighbours")).join(
         known, pair, "left_anti")
-    counted = join_small(join_small(unknown.join(people, "user_id"), products, ["fragrance_id"]), by_country,
-                         ["country", "fragrance_id"], "left").withColumn(
+    wanted = join_small(unknown.join(people.drop("owners"), "user_id"), by_circle, ["circle", "fragrance_id"], "left").withColumn(
+        "n_neighbours", F.col("n_neighbours") + F.coalesce("n_in_circle", F.lit(0)))
+    counted = join_small(join_small(wanted, products, ["fragrance_id"]), by_country, ["country", "fragrance_id"], "left").withColumn(
         "n_country_buyers", F.coalesce("n_country_buyers", F.lit(0)))
     best = Window.partitionBy("user_id").orderBy(
         F.desc("n_neighbours"), F.desc("n_country_buyers"), F.desc("n_buyers"), "fragrance_id")

@@ -11,7 +11,7 @@ from paths import data_dir
 from sillage.operators.components import components
 from sillage.plans.baskets import product_bundles
 from sillage.plans.links import taste_communities
-from sillage.plans.nightly import list_of_user, nightly_recommendations
+from sillage.plans.nightly import list_of_user, nightly_recommendations, recommendation_lists
 from sillage.plans.repeat_buyers import predict_repeat_buyers
 from sillage.sources.tables import SCHEMAS
 
@@ -108,3 +108,26 @@ def test_later_purchases_do_not_change_a_prediction(spark, tmp_path):
     past = write_purchases(spark, tmp_path / "past", [r for r in rows if r[2] < dt.date(2025, 7, 1)])
     a, b = ({r.user_id: r.probability for r in predict_repeat_buyers(spark, d).collect()} for d in (whole, past))
     assert a and a == pytest.approx(b)
+
+
+def test_lists_of_readers_who_share_large_owners_equal_all_products_tried(spark):
+    # made-up shop: users 0 to 2 own many of the 30 products and most others follow some of them
+    pick = random.Random(11)
+    country = {u: pick.choice(["FR", "IT", None]) for u in range(25)}
+    owns = {u: set(pick.sample(range(30), 18 if u < 3 else pick.randint(0, 4))) for u in country}
+    links = {(u, v) for u in country for v in pick.sample(range(25), 4) + pick.sample(range(3), pick.randint(0, 3)) if u != v}
+    rated = {(u, pick.randrange(30)) for u in country}
+    expected = []
+    for u in country:
+        def figures(p):
+            owners = [v for v in country if p in owns[v]]
+            return (sum((u, v) in links for v in owners), sum(country[v] == country[u] is not None for v in owners), len(owners))
+
+        left = [p for p in range(30) if p not in owns[u] and (u, p) not in rated]
+        best = sorted(left, key=lambda p: ([-n for n in figures(p)], p))[:10]
+        expected += [(u, i, p, *figures(p)) for i, p in enumerate(best, 1)]
+    tables = [(list(country.items()), "user_id long, country string"), ([(p,) for p in range(30)], "fragrance_id long"),
+              ([(u, p) for u in owns for p in owns[u]], "user_id long, fragrance_id long"),
+              (list(rated), "user_id long, fragrance_id long"), (list(links), "src_user_id long, dst_user_id long")]
+    frames = [spark.createDataFrame(rows, schema) for rows, schema in tables]
+    assert sorted(map(tuple, recommendation_lists(*frames, large_owner=10).collect())) == expected
