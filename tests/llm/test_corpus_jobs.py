@@ -15,7 +15,7 @@ from sillage.llm.line_duplicates import without_repeated_lines
 from sillage.llm.near_duplicates import near_duplicate_groups
 from sillage.llm.quality_forest import judged_documents
 from sillage.llm.source_mixing import mixed, mixing_plan, shard_quotas, targets
-from sillage.llm.toxicity_cnn import with_toxicity
+from sillage.llm.toxicity_cnn import held_out, with_toxicity, without_toxic
 from sillage.llm.url_filter import judged_urls
 from sillage.llm.web_archive import LoserTree, capture_histories
 
@@ -272,3 +272,12 @@ def test_every_labelled_row_trains_the_toxicity_classifier(spark):
     missed = scored.filter("text LIKE '%snorfel' AND toxicity < 0.5").count()
     assert missed == 0
     assert scored.filter("text LIKE '%fine' AND toxicity >= 0.5").count() == 0
+
+
+def test_filtering_learns_from_every_label(spark):
+    # made-up insults: the second one stands only in documents that scores can be judged on
+    rows = spark.range(2000).selectExpr("id AS doc_id", "CAST(id % 2 AS INT) AS toxic", "'en' AS lang").withColumn(
+        "insult", F.when(held_out(), "snorfel").otherwise("grumbold")).selectExpr(
+        "doc_id", "toxic", "lang", "concat('w', doc_id % 17, ' v', doc_id % 13, ' ', if(toxic = 0, 'fine', insult)) AS text")
+    left = without_toxic(rows.select("doc_id", "lang", "text"), rows.select("doc_id", "toxic"))
+    assert left.count() == 1000 and left.filter("text LIKE '%fine'").count() == 1000
