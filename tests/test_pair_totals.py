@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from oracle import compare
 from paths import data_dir
 from sillage.operators.pairs import pair_totals
-from sillage.plans import baskets
+from sillage.plans import baskets, graph
 
 
 def shuffles_pairs(df) -> bool:
@@ -28,6 +28,6 @@ def test_totals_equal_a_plain_self_join(spark, per_task):
     assert not compare(totals, plain.toPandas())
 
 
-@pytest.mark.parametrize("job", [baskets.pair_support])
+@pytest.mark.parametrize("job", [baskets.pair_support, baskets.association_rules, baskets.affinity_scores, graph.bought_together])
 def test_pairs_are_not_shuffled(spark, job):
     assert not shuffles_pairs(job(spark, data_dir("odd")))
