@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 from sillage.functions.columns import ladder, round_half_up
 from sillage.operators.pairs import group_pairs
 from sillage.operators.joins import join_small
+from sillage.operators.unseen import tasks_for_matches
 from sillage.sources.tables import Tables
+from sillage.sources.workspace import new_folder, store
 
 
 def _known(rows: DataFrame, t: Tables) -> DataFrame:
@@ -295,12 +297,19 @@ def same_brand_cross_sell(spark: SparkSession, data_dir: str, user_id: int | Non
     t = Tables(spark, data_dir)
     made = t.fragrances.select("fragrance_id", "brand_id").join(t.brands.select("brand_id"), "brand_id", "left_semi")
     owned = purchase_edges(t, user_id).select("user_id", "fragrance_id").distinct().join(made, "fragrance_id")
-    # the owners of a popular brand's products stay in their own tasks
-    cand = join_small(owned, made.select("brand_id", F.col("fragrance_id").alias("candidate_id")), ["brand_id"]).filter(
-        F.col("candidate_id") != F.col("fragrance_id"))
-    bought = t.purchase_feed.select("user_id", F.col("fragrance_id").alias("candidate_id"))
-    return cand.join(bought, ["user_id", "candidate_id"], "left_anti").select(
-        "user_id", "brand_id", F.col("fragrance_id").alias("owned_id"), "candidate_id")
+    # a user's products of a brand, owned and met, are brought together once; the candidates arise beside them
+    owned = store(owned, new_folder(spark, "cross-sell"))
+    tasks = tasks_for_matches(owned, made, ["brand_id"])
+    feed = t.purchase_feed if user_id is None else t.purchase_feed.filter(F.col("user_id") == user_id)
+    met = feed.select("user_id", "fragrance_id").dropna().distinct().join(made, "fragrance_id")
+    per_brand = owned.withColumn("owned", F.lit(True)).unionByName(met, allowMissingColumns=True).repartition(
+        tasks, "user_id", "brand_id").groupBy("user_id", "brand_id").agg(
+        F.collect_list(F.when(F.col("owned"), F.col("fragrance_id"))).alias("owned"), F.collect_set("fragrance_id").alias("met"))
+    catalog = made.groupBy("brand_id").agg(F.collect_list("fragrance_id").alias("made"))
+    new = F.filter("made", lambda c: ~F.array_contains("met", c))
+    return join_small(per_brand, catalog, ["brand_id"]).select(
+        "user_id", "brand_id", "owned", F.explode(new).alias("candidate_id")).select(
+        "user_id", "brand_id", F.explode("owned").alias("owned_id"), "candidate_id")
 
 
 SAME_BRAND_CROSS_SELL_SQL = """
