@@ -89,8 +89,10 @@ WHERE w.user_id IN (SELECT user_id FROM users) AND w.fragrance_id IN (SELECT fra
 def bought_and_loved(spark: SparkSession, data_dir: str, min_score: int = 8, user_id: int | None = None) -> DataFrame:
     """(purchase, rating) paths where the buyer rated the product at least ``min_score``."""
     t = Tables(spark, data_dir)
-    p = purchase_edges(t, user_id).select("user_id", "fragrance_id", "purchase_id")
-    r = rating_edges(t).filter(F.col("score") >= min_score).select(
+    # the ratings' ends are the purchases' ends; copies of a purchase meet where it is joined
+    p = _for_user(t.purchase_feed, user_id).select("user_id", "fragrance_id", "purchase_id").repartition(
+        "user_id", "fragrance_id").dropDuplicates()
+    r = _for_user(rating_edges(t), user_id).filter(F.col("score") >= min_score).select(
         "user_id", "fragrance_id", "rating_id", "score", "review_text")
     return p.join(r, ["user_id", "fragrance_id"]).select(
         "user_id", "fragrance_id", "purchase_id", "rating_id", "score", "review_text")
