@@ -69,8 +69,15 @@ class Block:
 
 def _distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Sorted distinct values, and the place of each value among them."""
-    distinct, place = np.unique(values, return_inverse=True)
-    return distinct, place.astype(np.int32)
+    # as np.unique does it, with less than half of its memory: blocks are large and several share a machine
+    order = np.argsort(values).astype(np.int32)
+    ordered = values[order]
+    first = np.append(True, ordered[1:] != ordered[:-1])
+    distinct = ordered[first]
+    del ordered
+    place = np.empty(len(order), np.int32)
+    place[order] = np.cumsum(first, dtype=np.int32) - np.int32(1)
+    return distinct, place
 
 
 def _part_bounds(keys: np.ndarray, parts: int) -> np.ndarray:

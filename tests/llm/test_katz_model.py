@@ -2,12 +2,14 @@
 
 import math
 import random
+import tracemalloc
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from sillage.llm.katz_model import SMALL_COUNTS, text_scores
+from sillage.llm.katz_model import SMALL_COUNTS, _distinct, text_scores
 
 WORDS = [f"w{i}" for i in range(400)]
 
@@ -90,3 +92,13 @@ def test_repeated_rows_missing_ids_and_nothing_to_learn_from(spark):
     assert len(rows) == 4 and len({r.score for r in rows if r.n_tokens == 3}) == 1 and rows[0].train_tokens == 10
     assert {(r.score, r.n_known) for r in text_scores(table, F.col("doc_id") > 5).collect()} == {(0.0, 0)}
     assert text_scores(table.limit(0), F.lit(True)).isEmpty()
+
+
+def test_distinct_words_take_little_memory_beside_the_tokens():
+    values = np.random.default_rng(1).integers(0, 200_000, 1_000_000).astype(np.uint64)
+    tracemalloc.start()
+    distinct, place = _distinct(values)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 24 * len(values)
+    assert (np.diff(distinct) > 0).all() and (distinct[place] == values).all()
